@@ -83,20 +83,21 @@ def lag_by_position(df: DataFrame, key: str, pos: str, k: int, cols: dict[str, s
 
 
 def trailing_counts(df: DataFrame, key: str, time_us: str, tie: str,
-                    spans_s: dict[str, int], id_col: str) -> DataFrame:
+                    spans_s: dict[str, int], id_col: str | None = None,
+                    bucket_factor: int = 12) -> DataFrame:
     """Counts of the key's rows in (t - span, t] that come at or before this row.
 
-    Returns ``id_col`` plus one column per entry of ``spans_s``. Each count is
-    (position in the (key, bucket) partition, halo included) minus (rows of that
-    partition with time <= t - span); the halo holds the previous bucket's last
-    ``max(span)`` so every row that can count is present.
+    Adds one column per entry of ``spans_s`` to ``df``. Each count is (position
+    in the (key, bucket) partition, halo included) minus (rows of that partition
+    with time <= t - span); the halo is a copy of the previous bucket's last
+    ``max(span)`` of rows, so every row that can count is present. Buckets are
+    ``bucket_factor`` horizons long, which bounds both the partition size and
+    the halo overhead (1 / ``bucket_factor``).
     """
     horizon = max(spans_s.values()) * US
-    bucket = 4 * horizon
-    cols = list(dict.fromkeys([key, time_us, tie, id_col]))
-    base = df.select(*cols,
-                     F.floor(F.col(time_us) / F.lit(bucket)).alias("_b"),
-                     F.lit(False).alias("_halo"))
+    bucket = bucket_factor * horizon
+    base = (df.withColumn("_b", F.floor(F.col(time_us) / F.lit(bucket)))
+              .withColumn("_halo", F.lit(False)))
     halo = (base.where(F.col(time_us) >= (F.col("_b") + 1) * F.lit(bucket) - F.lit(horizon))
                 .withColumn("_b", F.col("_b") + 1).withColumn("_halo", F.lit(True)))
     u = base.unionByName(halo)
@@ -105,4 +106,4 @@ def trailing_counts(df: DataFrame, key: str, time_us: str, tie: str,
     for name, span in spans_s.items():
         older = part.orderBy(time_us).rangeBetween(Window.unboundedPreceding, -span * US)
         u = u.withColumn(name, (F.col("_pos") - F.count(F.lit(1)).over(older)).cast("long"))
-    return u.where(~F.col("_halo")).select(id_col, *spans_s.keys())
+    return u.where(~F.col("_halo")).drop("_b", "_halo", "_pos")
