@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modspark.operators import chat as C
-from modspark.sources.tables import chat_messages
+from modspark.operators import windows as W
+from modspark.sources.tables import chat_messages, read_table
 
 
 def chat_message_signals(spark: SparkSession, base: str) -> DataFrame:
@@ -56,3 +57,36 @@ def moderate_chat_service(spark: SparkSession, base: str) -> DataFrame:
 def moderate_chat_windowed(spark: SparkSession, base: str) -> DataFrame:
     """Decide every chat message with the windowed profile."""
     return C.moderate_chat(chat_messages(spark, base), "windowed")
+
+
+def tumbling_counts(spark: SparkSession, base: str, size_s: int = 60) -> DataFrame:
+    """Messages and distinct users per channel in epoch-aligned windows."""
+    return W.tumbling_counts(C.prepare(chat_messages(spark, base)), "channel_id", size_s)
+
+
+def sliding_counts(spark: SparkSession, base: str, size_s: int = 300, slide_s: int = 60) -> DataFrame:
+    """Messages per user in overlapping windows."""
+    return W.sliding_counts(C.prepare(chat_messages(spark, base)), "user_id", size_s, slide_s)
+
+
+def chat_sessions(spark: SparkSession, base: str, gap_s: int = 120) -> DataFrame:
+    """Per-user chat sessions separated by more than ``gap_s`` of silence."""
+    return W.sessions(C.prepare(chat_messages(spark, base)), gap_s)
+
+
+def late_arrivals(spark: SparkSession, base: str, lateness_s: float = 10.0) -> DataFrame:
+    """Rows arriving more than ``lateness_s`` behind the highest event time seen."""
+    return W.flag_late(read_table(spark, base, "chat_log"), lateness_s)
+
+
+def channel_states(spark: SparkSession, base: str, size_s: int = 60) -> DataFrame:
+    """Per channel and window: active users, rate, raid and spam-wave flags."""
+    return W.channel_states(C.add_signals(C.prepare(chat_messages(spark, base))), size_s)
+
+
+def user_window_stats(spark: SparkSession, base: str, window_s: int = 300) -> DataFrame:
+    """Per user and window: messages, violations, channels, repeats, velocity."""
+    df = C.add_hashes(C.add_positions(C.prepare(chat_messages(spark, base))))
+    df = C.add_signals(C.add_service_repeats(df))
+    df = C.add_velocity(C.add_gap(df))
+    return W.user_window_stats(df, window_s)

@@ -17,8 +17,15 @@ TABLES = (
 )
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Calendar buckets (hours, days, months) are defined in UTC."""
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Lazy Parquet scan of one table under ``base``."""
+    ensure_utc(spark)
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
