@@ -124,7 +124,7 @@ def sla_status(tasks: DataFrame, as_of: Column) -> DataFrame:
 
 
 def moderate_content(content: DataFrame, profiles: DataFrame, image_by_url: DataFrame | None = None,
-                     reject_high_severity: bool = False) -> DataFrame:
+                     reject_high_severity: bool = False, prior_hashes: DataFrame | None = None) -> DataFrame:
     """End-to-end decision of every content row.
 
     Risk profile, fast approval, tier-1 triage (fast-approved rows do not
@@ -136,8 +136,8 @@ def moderate_content(content: DataFrame, profiles: DataFrame, image_by_url: Data
 
     df = attach_risk_profile(content, profiles)
     df = df.withColumn("fast_approved", can_fast_approve(df))
-    reviewed = T.flag_duplicates(df.where(~F.col("fast_approved")))
-    firsts = reviewed.select("content_id", "is_duplicate")
+    reviewed = T.flag_duplicates(df.where(~F.col("fast_approved")), prior=prior_hashes)
+    firsts = reviewed.select("content_id", "is_duplicate", "text_md5")
     df = (df.join(firsts, "content_id", "left")
             .withColumn("is_duplicate", F.coalesce("is_duplicate", F.lit(False))))
     df = T.triage(df)
@@ -188,7 +188,7 @@ def moderate_content(content: DataFrame, profiles: DataFrame, image_by_url: Data
         "id", "content_id", "user_id", "content_type", "risk_level", "user_risk", "decision",
         "decision_source", "tier_processed", "severity", "violations", "combined_risk_score",
         "triage_confidence", "ml_scores", "image_analysis", "needs_review", "routing_path", "notes",
-        "image_url", "media_urls", "text_content", "created_at", "received_at")
+        "image_url", "media_urls", "text_content", "text_md5", "fast_approved", "created_at", "received_at")
 
 
 def review_tasks_of(decisions: DataFrame) -> DataFrame:

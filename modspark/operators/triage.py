@@ -53,7 +53,7 @@ def flag_critical_and_profanity(df: DataFrame, text_col: str = "text_content") -
 
 def flag_duplicates(df: DataFrame, text_col: str = "text_content",
                     order_cols=("received_at", "content_id"),
-                    id_col: str = "content_id") -> DataFrame:
+                    id_col: str = "content_id", prior: DataFrame | None = None) -> DataFrame:
     """Mark every row whose exact text appeared earlier, across all users.
 
     ``text_md5`` is the MD5 of the unchanged text (null as empty). The first row
@@ -65,8 +65,15 @@ def flag_duplicates(df: DataFrame, text_col: str = "text_content",
     firsts = (hashed.groupBy("text_md5")
                     .agg(F.min(F.struct(order.alias("o"), F.col(id_col).alias("id"))).alias("_f"))
                     .select("text_md5", F.col("_f.id").alias("first_content_id")))
-    return (hashed.join(firsts, "text_md5", "left")
-                  .withColumn("is_duplicate", F.col("first_content_id") != F.col(id_col)))
+    out = (hashed.join(firsts, "text_md5", "left")
+                 .withColumn("is_duplicate", F.col("first_content_id") != F.col(id_col)))
+    if prior is not None:
+        # Hashes seen by earlier batches of a stream make every row a duplicate.
+        seen = prior.select("text_md5").distinct().withColumn("_seen", F.lit(True))
+        out = (out.join(seen, "text_md5", "left")
+                  .withColumn("is_duplicate", F.col("is_duplicate") | F.coalesce("_seen", F.lit(False)))
+                  .drop("_seen"))
+    return out
 
 
 def triage(df: DataFrame, text_col: str = "text_content",

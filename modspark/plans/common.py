@@ -36,3 +36,11 @@ def profiles(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     counts = counters(spark, base, as_of)
     return U.risk_profiles(scores(spark, base, as_of, counts), counts,
                            read_table(spark, base, "accounts"))
+
+
+def side_by_side(*frames: DataFrame) -> DataFrame:
+    """Combine one-row frames into one row (an equi-join on a constant key)."""
+    out = frames[0].withColumn("_one", F.lit(1))
+    for f in frames[1:]:
+        out = out.join(f.withColumn("_one", F.lit(1)), "_one")
+    return out.drop("_one")

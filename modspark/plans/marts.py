@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from modspark.operators import marts as M
 from modspark.operators.reputation import ts_lit
-from modspark.plans.common import AS_OF
+from modspark.plans.common import AS_OF, side_by_side
 from modspark.sources.tables import content_events, read_table
 
 
@@ -177,4 +177,4 @@ def overview_kpis(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     c = newest.select(F.col("n.approval_rate_pct").alias("newest_approval_pct"),
                       F.col("n.avg_processing_time_ms").alias("newest_latency_ms"))
     d = risk_mart(spark, base, as_of).agg(F.count_if(F.col("risk_tier") == "critical").alias("critical_users"))
-    return a.crossJoin(b).crossJoin(c).crossJoin(d)
+    return side_by_side(a, b, c, d)

@@ -14,7 +14,7 @@ from modspark import policy
 from modspark.operators import marts as M
 from modspark.operators.reputation import ts_lit
 from modspark.plans import marts as MJ
-from modspark.plans.common import AS_OF, latest
+from modspark.plans.common import AS_OF, latest, side_by_side
 from modspark.sources.tables import content_events, read_table
 
 
@@ -55,7 +55,7 @@ def chat_kpi_summary(spark: SparkSession, base: str, as_of=None, hours: int = 24
         (F.col("total") / F.lit(float(hours * 3600))).alias("throughput_per_s"))
     open_tasks = read_table(spark, base, "review_tasks").agg(
         F.count_if(F.col("is_completed") == F.lit(False)).alias("open_tasks"))
-    return a.crossJoin(open_tasks)
+    return side_by_side(a, open_tasks)
 
 
 def chat_hourly_series(spark: SparkSession, base: str, as_of=None, hours: int = 24) -> DataFrame:
