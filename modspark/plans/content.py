@@ -158,3 +158,52 @@ def combine_and_decide(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame
     return df.select("content_id", "triage_confidence",
                      F.col("ml_scores.confidence").alias("model_confidence"), "user_risk",
                      "combined_risk_score", "severity", "violations", "needs_review", "decision")
+
+
+def near_duplicate_posts(spark: SparkSession, base: str, threshold: float = 0.8) -> DataFrame:
+    """Pairs of posts whose token sets have Jaccard similarity >= ``threshold``."""
+    from modspark.operators.similarity import near_duplicate_pairs
+    return near_duplicate_pairs(content_events(spark, base), threshold)
+
+
+def moderate_with_feedback(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """Moderate each author's posts in order, feeding decisions back into reputation."""
+    from modspark.operators.feedback import moderate_with_feedback as fold
+    t = U.ts_lit(as_of)
+    content = T.flag_duplicates(content_events(spark, base))
+    df = S.detect_violations(S.score_text(T.triage(content)), with_image=False)
+    df = df.withColumn("combined_severity", F.greatest("triage_severity", "model_severity"))
+    counts = common.counters(spark, base, as_of)
+    impact = U.violation_impact(read_table(spark, base, "violations_log"), as_of)
+    acc = read_table(spark, base, "accounts").select(F.col("id").alias("user_id"), F.col("created_at").alias("acc_created"))
+    standing = read_table(spark, base, "reputations").groupBy("user_id").agg(
+        F.max_by("community_standing", "last_updated").alias("standing"))
+    feats = (df.where(F.col("user_id").isNotNull())
+               .join(acc, "user_id", "left").join(impact.select("user_id", "impact"), "user_id", "left")
+               .join(standing, "user_id", "left")
+               .join(counts.select("user_id", "violations_last_30_days", "posts_last_hour"), "user_id", "left"))
+    hour_limit = F.lit(policy.RATE_LIMITS["trusted"][1])
+    feats = feats.select(
+        "content_id", "user_id",
+        F.unix_micros(F.coalesce("created_at", "received_at")).alias("t_order"),
+        F.greatest(F.lit(0), F.coalesce(U.whole_days(F.col("acc_created"), t), F.lit(0))).cast("double").alias("age_days"),
+        F.coalesce("impact", F.lit(0.0)).alias("impact"),
+        F.coalesce(F.col("standing").cast("double"), F.lit(policy.DEFAULT_STANDING)).alias("standing"),
+        F.coalesce("violations_last_30_days", F.lit(0)).alias("v30"),
+        (F.col("image_url").isNull() & F.coalesce(F.size("media_urls") == 0, F.lit(True))).alias("no_media"),
+        (F.coalesce("posts_last_hour", F.lit(0)) > hour_limit / 2).alias("is_bursting"),
+        "should_block", "triage_severity", "triage_confidence", "confidence", "combined_severity", "needs_review")
+    return fold(feats)
+
+
+def score_with_model(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """Score the posts that reach tier 2 with a caller-supplied batch model.
+
+    The model used here is the lexicon model written as a pandas function; a
+    team replaces it with its own (any function from a pandas Series of texts
+    to a frame of the eight scores).
+    """
+    from modspark.operators.model import lexicon_model, score_with
+    moderated = _moderated(spark, base, as_of).where(F.col("decision_source") == "tier2_ml")
+    return score_with(moderated.select("content_id", "text_content"), lexicon_model).select(
+        "content_id", "scores.*")
