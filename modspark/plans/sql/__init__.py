@@ -24,8 +24,21 @@ CHAT = ("(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY
 def load(name: str) -> str:
     """The SQL of ``name`` with the shared sub-queries filled in."""
     text = (_HERE / f"{name}.sql").read_text()
+    for macro, source in MARTS.items():
+        if "{{" + macro + "}}" in text:
+            text = text.replace("{{" + macro + "}}", "(" + _strip_comments(load(source)) + ")")
     return text.replace("{{content}}", CONTENT).replace("{{chat}}", CHAT)
 
 
+# Marts other reference queries build on.
+MARTS = {"hourly": "hourly_moderation_metrics", "sla": "sla_performance", "risk": "user_risk_analysis",
+         "staged_tasks": "stage_review_tasks", "activity": "activity_counters",
+         "impact": "violation_impact", "reputation": "reputation_scores", "profiles": "risk_profiles"}
+
+
+def _strip_comments(sql: str) -> str:
+    return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
+
+
 def available() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql"))
