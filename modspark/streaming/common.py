@@ -9,7 +9,7 @@ from pyspark.sql.utils import AnalysisException
 
 def file_stream(spark: SparkSession, base: str, table: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``table`` under ``base`` (explicit schema)."""
-    schema = spark.read.parquet(f"{base.rstrip('/')}/{table}.parquet").schema
+    schema = spark.read.parquet(f"{base.rstrip('/')}/{table}*.parquet").schema
     r = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
