@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from modspark.operators import chat as C
 from modspark.operators import sequence as S
+from modspark.operators.similarity import near_duplicate_pairs
 from modspark.plans import content as CJ
 from modspark.plans import sources as SR
 from modspark.sources.tables import chat_messages, content_events, read_table
@@ -56,8 +57,8 @@ def _tokens(text):
     return set(regex.findall(r"[\p{L}\p{N}]+", text.lower()))
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_near_duplicates_against_all_pairs(spark, data_root, folder):
+@pytest.mark.parametrize("folder,block", [("sf0.01", 1024), ("sf0.01", 3), ("odd", 2)])
+def test_near_duplicates_against_all_pairs(spark, data_root, folder, block):
     base = os.path.join(data_root, folder)
     docs = [(r.content_id, _tokens(r.text_content)) for r in content_events(spark, base).collect()
             if r.text_content]
@@ -67,7 +68,9 @@ def test_near_duplicates_against_all_pairs(spark, data_root, folder):
         j = len(ta & tb) / len(ta | tb)
         if j >= 0.8:
             truth[tuple(sorted((a, b)))] = j
-    got = {(r.content_a, r.content_b): r.similarity for r in CJ.near_duplicate_posts(spark, base).collect()}
+    rows = near_duplicate_pairs(content_events(spark, base), 0.8, block=block).collect()
+    got = {(r.content_a, r.content_b): r.similarity for r in rows}
+    assert len(rows) == len(got)
     assert set(got) == set(truth)
     for k, j in truth.items():
         assert got[k] == pytest.approx(j)
