@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from modspark.operators import chat as C
 from modspark.operators import sequence as S
 from modspark.operators.similarity import near_duplicate_pairs
-from modspark.plans import content as CJ
 from modspark.plans import sources as SR
 from modspark.sources.tables import chat_messages, content_events, read_table
 
