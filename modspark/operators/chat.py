@@ -20,6 +20,7 @@ from modspark import policy
 from modspark.functions.text import (count_substring, count_terms, has_run, hex_prefix_md5,
                                      strip_ws, text_or_empty, upper_count)
 from modspark.operators import sequence as S
+from modspark.session import materialize
 
 VELOCITY_ALPHA = 0.3
 # Rows per velocity block. A block plus its predecessor is the history a row
@@ -175,9 +176,18 @@ def add_velocity(df: DataFrame, alpha: float = VELOCITY_ALPHA) -> DataFrame:
     return d.drop("_pg", "_c", "_blk").join(v, "message_id")
 
 
+def positioned(messages: DataFrame) -> DataFrame:
+    """Prepared messages with their per-user positions, computed once.
+
+    Every history feature joins or unions this table with itself, so it is
+    materialized rather than recomputed (and re-deduplicated) per branch.
+    """
+    return materialize(add_positions(prepare(messages)))
+
+
 def features(messages: DataFrame, profile: str = "service") -> DataFrame:
     """All history features one profile needs, on prepared messages."""
-    df = add_positions(prepare(messages))
+    df = positioned(messages)
     df = add_trailing_counts(df)
     df = add_hashes(df)
     if profile == "service":

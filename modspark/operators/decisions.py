@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modspark import policy
+from modspark.session import materialize
 
 
 def attach_risk_profile(content: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -134,8 +135,10 @@ def moderate_content(content: DataFrame, profiles: DataFrame, image_by_url: Data
     from modspark.operators import scoring as S
     from modspark.operators import triage as T
 
+    # The routed rows feed both the duplicate history and the main chain, so
+    # they are computed once.
     df = attach_risk_profile(content, profiles)
-    df = df.withColumn("fast_approved", can_fast_approve(df))
+    df = materialize(df.withColumn("fast_approved", can_fast_approve(df)))
     reviewed = T.flag_duplicates(df.where(~F.col("fast_approved")), prior=prior_hashes)
     firsts = reviewed.select("content_id", "is_duplicate", "text_md5")
     df = (df.join(firsts, "content_id", "left")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modspark import policy
-from modspark.functions.text import NOT_WS, matches, text_or_empty
+from modspark.functions.text import NOT_WS, matches_hinted, text_or_empty
 
 URL_HOST_PATTERN = f"https?://(?:www\\.)?({NOT_WS.replace(']', '/]', 1)}+)"
 
@@ -32,14 +32,32 @@ def flag_blocked_domains(df: DataFrame, text_col: str = "text_content",
               .withColumn("is_blocked", F.arrays_overlap(F.col("hosts"), blocked)))
 
 
+# Literals one of which every match of a rule pattern contains (lower-case),
+# used to skip the regex on rows that cannot match; see matches_hinted.
+CRITICAL_HINTS = (("kill", "bomb"), ("child", "cp"))
+SPAM_HINTS = (("buy",), ("click",), ("free",), ("limited",), ("act",), ("earn",),
+              ("crypto", "bitcoin"), ("bit.ly/",), ("dm",))
+# Patterns without (?i) are matched case-sensitively, hints included.
+CASE_SENSITIVE = tuple(not p.startswith("(?i)") for p in policy.SPAM_PATTERNS)
+
+
 def critical_flags(text: Column) -> list[Column]:
-    return [matches(text, p) for p in policy.CRITICAL_PATTERNS]
+    return [matches_hinted(text, p, h) for p, h in zip(policy.CRITICAL_PATTERNS, CRITICAL_HINTS)]
+
+
+def spam_flags(text: Column) -> list[Column]:
+    return [matches_hinted(text, p, h, cs)
+            for p, h, cs in zip(policy.SPAM_PATTERNS, SPAM_HINTS, CASE_SENSITIVE)]
 
 
 def profanity_pattern(words=policy.PROFANITY_WORDS) -> str:
     return r"(?i)\b(?:" + "|".join(words) + r")\b"
 
 
+def profanity_flag(text: Column, words=policy.PROFANITY_WORDS) -> Column:
+    return matches_hinted(text, profanity_pattern(words), words)
+
+
 def flag_critical_and_profanity(df: DataFrame, text_col: str = "text_content") -> DataFrame:
     text = text_or_empty(text_col)
     crit = critical_flags(text)
@@ -48,7 +66,7 @@ def flag_critical_and_profanity(df: DataFrame, text_col: str = "text_content") -
         count = count + c.cast("int")
     return (df.withColumn("critical_count", count)
               .withColumn("is_critical", F.col("critical_count") > 0)
-              .withColumn("has_profanity", matches(text, profanity_pattern())))
+              .withColumn("has_profanity", profanity_flag(text)))
 
 
 def flag_duplicates(df: DataFrame, text_col: str = "text_content",
@@ -88,18 +106,36 @@ def triage(df: DataFrame, text_col: str = "text_content",
     """
     text = text_or_empty(text_col)
     lower = F.lower(text)
-    crit = critical_flags(text)
-    spam_regex = [matches(text, p) for p in policy.SPAM_PATTERNS]
-    spam_phrase = [lower.contains(p) for p in policy.SPAM_PHRASES]
     hosts = link_hosts(F.col(text_col))
-    blocked = F.arrays_overlap(hosts, F.array(*[F.lit(d) for d in policy.BLOCKED_DOMAINS]))
+    # Each rule is evaluated once into a field of one struct column;
+    # everything below reads the fields, so no regex is repeated in the
+    # generated code. One struct (not one column per rule) keeps the
+    # optimizer's constraint propagation small.
+    crit_names = [f"_crit{i}" for i in range(len(policy.CRITICAL_PATTERNS))]
+    regex_names = [f"_spam{i}" for i in range(len(policy.SPAM_PATTERNS))]
+    phrase_names = [f"_phrase{i}" for i in range(len(policy.SPAM_PHRASES))]
+    flags = {
+        **{n: c for n, c in zip(crit_names, critical_flags(text))},
+        **{n: c for n, c in zip(regex_names, spam_flags(text))},
+        **{n: lower.contains(p) for n, p in zip(phrase_names, policy.SPAM_PHRASES)},
+        "_blocked": F.arrays_overlap(hosts, F.array(*[F.lit(d) for d in policy.BLOCKED_DOMAINS])),
+        "_profane": profanity_flag(text),
+        "_dup": F.coalesce(F.col(duplicate_col), F.lit(False)),
+    }
+    def flag(name: str) -> Column:
+        return F.col("_rules").getField(name)
+
+    crit = [flag(n) for n in crit_names]
+    spam_regex = [flag(n) for n in regex_names]
+    spam_phrase = [flag(n) for n in phrase_names]
+    blocked, profane, dup = flag("_blocked"), flag("_profane"), flag("_dup")
     spam_hit = spam_regex[0]
     for c in spam_regex[1:] + spam_phrase:
         spam_hit = spam_hit | c
-    profane = matches(text, profanity_pattern())
-    dup = F.coalesce(F.col(duplicate_col), F.lit(False))
 
-    is_critical = crit[0] | crit[1]
+    is_critical = crit[0]
+    for c in crit[1:]:
+        is_critical = is_critical | c
     crit_v = F.array_compact(F.array(*[F.when(c, F.lit(policy.CRITICAL_RULE[0])) for c in crit]))
     crit_notes = F.array_compact(F.array(*[F.when(c, F.lit(p)) for c, p in
                                             zip(crit, policy.CRITICAL_PATTERNS)]))
@@ -121,7 +157,8 @@ def triage(df: DataFrame, text_col: str = "text_content",
         F.when(dup, F.lit("duplicate_content")),
     ))
 
-    out = (df.withColumn("_crit", is_critical)
+    out = (df.withColumn("_rules", F.struct(*[c.alias(n) for n, c in flags.items()]))
+             .withColumn("_crit", is_critical)
              .withColumn("triage_violations", F.when(F.col("_crit"), crit_v).otherwise(v))
              .withColumn("triage_severity",
                          F.when(F.col("_crit"), F.lit(policy.CRITICAL_RULE[1])).otherwise(sev))
@@ -130,7 +167,7 @@ def triage(df: DataFrame, text_col: str = "text_content",
              .withColumn("matched_patterns", F.when(F.col("_crit"), crit_notes).otherwise(notes)))
     block = (F.col("_crit") | (F.col("triage_severity") >= 3)
              | ((F.col("triage_severity") >= 2) & (F.col("triage_confidence") >= 0.9)))
-    return out.withColumn("should_block", block).drop("_crit")
+    return out.withColumn("should_block", block).drop("_crit", "_rules")
 
 
 def triage_results(df: DataFrame) -> DataFrame:

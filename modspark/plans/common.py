@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modspark.operators import reputation as U
+from modspark.session import materialize
 from modspark.sources.tables import content_events, read_table
 
 # Default evaluation instant of the report jobs (UTC). Every job takes an
@@ -33,9 +34,11 @@ def scores(spark: SparkSession, base: str, as_of=AS_OF, counts: DataFrame | None
 
 
 def profiles(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
-    counts = counters(spark, base, as_of)
-    return U.risk_profiles(scores(spark, base, as_of, counts), counts,
-                           read_table(spark, base, "accounts"))
+    """Routing profile per account, materialized: the counters feed both the
+    scores and the profile, and content jobs join the result more than once."""
+    counts = materialize(counters(spark, base, as_of))
+    return materialize(U.risk_profiles(scores(spark, base, as_of, counts), counts,
+                                       read_table(spark, base, "accounts")))
 
 
 def side_by_side(*frames: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -67,6 +67,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stream jobs")
@@ -82,3 +84,16 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     if "://" not in root:
         root = os.path.abspath(root)
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Jobs that read a derived table many times (self-joins on positions, halo
+    unions, per-bucket offsets) call this on the shared input so that it is
+    scanned and shuffled once instead of once per branch. The files live in
+    ``spark.checkpoint.dir``, so a lost executor costs a re-read, not a
+    recomputation; the data keeps the partitioning it was written with.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -35,6 +35,17 @@ POST_TIEBREAK = ("text_content", "user_id", "content_type", "image_url", "create
 CHAT_TIEBREAK = ("text", "user_id", "channel_id", "sent_at")
 
 
+def _pruned(df: DataFrame, columns, key: str, order_col: str, tiebreak) -> DataFrame:
+    """Keep only ``columns`` (plus what the choice of copy needs) before deduplication.
+
+    The deduplicating aggregate packs every column into one struct, which
+    Catalyst cannot prune afterwards, so jobs name the columns they use.
+    """
+    if columns is None:
+        return df
+    return df.select(*dict.fromkeys([key, order_col, *tiebreak, *columns]))
+
+
 def first_copy(df: DataFrame, key: str, order_col: str, tiebreak=()) -> DataFrame:
     """One row per ``key``: the copy with the smallest ``order_col``.
 
@@ -49,13 +60,21 @@ def first_copy(df: DataFrame, key: str, order_col: str, tiebreak=()) -> DataFram
               .select(key, "_r.*"))
 
 
-def content_events(spark: SparkSession, base: str) -> DataFrame:
-    """Posts, one row per ``content_id`` (the earliest received copy)."""
-    return first_copy(read_table(spark, base, "posts"), "content_id", "received_at",
-                      POST_TIEBREAK)
+def content_events(spark: SparkSession, base: str, columns=None) -> DataFrame:
+    """Posts, one row per ``content_id`` (the earliest received copy).
+
+    ``columns`` limits the columns read (all when None)."""
+    posts = _pruned(read_table(spark, base, "posts"), columns, "content_id", "received_at", POST_TIEBREAK)
+    return first_copy(posts, "content_id", "received_at", POST_TIEBREAK)
+
+
+# Chat columns the moderation jobs use.
+CHAT_CORE = ("message_id", "user_id", "channel_id", "text", "sent_at", "ingest_ts")
+
 
+def chat_messages(spark: SparkSession, base: str, columns=None) -> DataFrame:
+    """Chat log, one row per ``message_id`` (the earliest ingested copy).
 
-def chat_messages(spark: SparkSession, base: str) -> DataFrame:
-    """Chat log, one row per ``message_id`` (the earliest ingested copy)."""
-    return first_copy(read_table(spark, base, "chat_log"), "message_id", "ingest_ts",
-                      CHAT_TIEBREAK)
+    ``columns`` limits the columns read (all when None)."""
+    chat = _pruned(read_table(spark, base, "chat_log"), columns, "message_id", "ingest_ts", CHAT_TIEBREAK)
+    return first_copy(chat, "message_id", "ingest_ts", CHAT_TIEBREAK)
