@@ -11,6 +11,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
@@ -91,9 +92,14 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Jobs that read a derived table many times (self-joins on positions, halo
     unions, per-bucket offsets) call this on the shared input so that it is
-    scanned and shuffled once instead of once per branch. The files live in
-    ``spark.checkpoint.dir``, so a lost executor costs a re-read, not a
-    recomputation; the data keeps the partitioning it was written with.
+    scanned and shuffled once instead of once per branch. The rows are cached
+    while the checkpoint is written (otherwise writing the checkpoint would
+    compute them a second time), then the cache is released: the files in
+    ``spark.checkpoint.dir`` hold the data, a lost executor costs a re-read
+    rather than a recomputation, and the rows keep their partitioning.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
