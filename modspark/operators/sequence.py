@@ -36,11 +36,15 @@ def _prefix_over_buckets(df: DataFrame, key: str, bucket: str, value: str, out:
     return totals.select(key, bucket, F.coalesce(F.sum("_t").over(w), F.lit(0)).cast("long").alias(out))
 
 
-def add_positions(df: DataFrame, key: str, time_us: str, tie: str,
+def add_positions(df: DataFrame, key: str, time_us: str, tie: str | tuple[str, ...],
                   bucket_us: int = 3600 * US, out: str = "pos") -> DataFrame:
-    """1-based position of each row in its key's (time, tie) order."""
+    """1-based position of each row in its key's (time, tie) order.
+
+    ``tie`` is one column or a tuple of columns that orders rows of equal time.
+    """
+    ties = (tie,) if isinstance(tie, str) else tuple(tie)
     b = df.withColumn("_b", F.floor(F.col(time_us) / F.lit(bucket_us)))
-    rn = F.row_number().over(Window.partitionBy(key, "_b").orderBy(time_us, tie))
+    rn = F.row_number().over(Window.partitionBy(key, "_b").orderBy(time_us, *ties))
     b = b.withColumn("_rn", rn).withColumn("_one", F.lit(1))
     offsets = _prefix_over_buckets(b, key, "_b", "_one", "_off")
     return (b.join(offsets, [key, "_b"], "left")

@@ -115,3 +115,36 @@ def test_chat_stream_equals_batch_across_batches_and_restart(spark, sf001):
     second = dedupe_chat(spark, file_stream(spark, src, "chat_log", max_files=1), dd_sink, dd_ckpt).count()
     assert first == second == chat_messages(spark, sf001).count()
     shutil.rmtree(work)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_retry_attempts_match_a_plain_window(spark, data_root, folder):
+    from pyspark.sql import Window
+    base = os.path.join(data_root, folder)
+    dead = SR.dead_letter_records(spark, base)
+    w = Window.partitionBy("topic", "original_message").orderBy("failed_at", "partition", "offset")
+    want = {(r.topic, r.partition, r.offset): r.n
+            for r in dead.select("topic", "partition", "offset", F.row_number().over(w).alias("n")).collect()}
+    got = SR.plan_retries(spark, base).collect()
+    assert len(got) == len(want)
+    for r in got:
+        n = want[(r.topic, r.partition, r.offset)]
+        assert r.attempt == n
+        assert r.action == ("retry" if n <= 3 else "manual_review")
+        assert (r.retry_at is None) == (n > 3)
+
+
+def test_positions_with_several_tie_columns(spark):
+    # Made-up rows: one hot key spread over many hour buckets, with equal
+    # times broken by two tie columns, and a few small keys.
+    rows = [("hot", (i // 3) * 1_200_000_000, i % 3, 10 - i % 5) for i in range(60)]
+    rows += [(f"k{i}", 5, 1, i) for i in range(5)] + [("k0", 5, 0, 9)]
+    df = spark.createDataFrame(rows, "k string, t long, a int, b int")
+    got = S.add_positions(df, "k", "t", ("a", "b"), bucket_us=3600 * S.US, out="pos")
+    expected = {}
+    for key in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2], r[3]))
+        for i, r in enumerate(ordered, start=1):
+            expected[r] = i
+    for r in got.collect():
+        assert r.pos == expected[(r.k, r.t, r.a, r.b)]
