@@ -56,13 +56,20 @@ def activity_counters(content: DataFrame, results: DataFrame, violations: DataFr
                       "content_id")
                 .where(F.col("user_id").isNotNull()))
 
+    # One row per (user, post) first: a post's creation time is fixed, so the
+    # recent-post counts become plain conditional counts (no distinct
+    # aggregate, which would expand every row once per distinct column).
+    per_post = r.groupBy("user_id", "content_id").agg(
+        F.first("c_at").alias("c_at"),
+        F.count_if(F.col("decision") == "approved").alias("_a"),
+        F.count_if(F.col("decision") == "rejected").alias("_r"))
+
     def recent(seconds: int) -> Column:
-        inside = (F.col("c_at") > t - F.expr(f"INTERVAL {seconds} SECONDS")) & (F.col("c_at") <= t)
-        return F.count_distinct(F.when(inside, F.col("content_id")))
+        return F.count_if((F.col("c_at") > t - F.expr(f"INTERVAL {seconds} SECONDS")) & (F.col("c_at") <= t))
 
-    posts = r.groupBy("user_id").agg(
-        F.count_if(F.col("decision") == "approved").alias("approved_posts"),
-        F.count_if(F.col("decision") == "rejected").alias("rejected_posts"),
+    posts = per_post.groupBy("user_id").agg(
+        F.sum("_a").alias("approved_posts"),
+        F.sum("_r").alias("rejected_posts"),
         recent(3600).alias("posts_last_hour"),
         recent(86400).alias("posts_last_day"),
         recent(7 * 86400).alias("posts_last_week"))
