@@ -148,3 +148,28 @@ def test_positions_with_several_tie_columns(spark):
             expected[r] = i
     for r in got.collect():
         assert r.pos == expected[(r.k, r.t, r.a, r.b)]
+
+
+def test_chat_stream_state_ttl_only_forgets(spark, sf001):
+    from modspark.streaming.chat import moderate_chat_stream
+    from modspark.streaming.common import file_stream
+
+    work = tempfile.mkdtemp(prefix="modspark-test-")
+    src = os.path.join(work, "src")
+    os.makedirs(src)
+    rows = read_table(spark, sf001, "chat_log").orderBy("ingest_ts", "message_id").toPandas()
+    rows["ingest_ts"] = rows["ingest_ts"].dt.tz_localize("UTC")
+    half = len(rows) // 2
+    rows.iloc[:half].to_parquet(os.path.join(src, "chat_log-0.parquet"), index=False, coerce_timestamps="us")
+    rows.iloc[half:].to_parquet(os.path.join(src, "chat_log-1.parquet"), index=False, coerce_timestamps="us")
+    whole = moderate_chat_stream(spark, file_stream(spark, src, "chat_log", max_files=1),
+                                 os.path.join(work, "a"), os.path.join(work, "a_ckpt"))
+    bounded = moderate_chat_stream(spark, file_stream(spark, src, "chat_log", max_files=1),
+                                   os.path.join(work, "b"), os.path.join(work, "b_ckpt"), state_ttl_s=60)
+    w = {r.message_id: r.is_repeat_message for r in whole.select("message_id", "is_repeat_message").collect()}
+    b = {r.message_id: r.is_repeat_message for r in bounded.select("message_id", "is_repeat_message").collect()}
+    assert set(w) == set(b) and len(b) == bounded.count()
+    # A TTL can only forget history: every repeat it reports is a repeat without it.
+    assert all(w[m] for m, rep in b.items() if rep)
+    assert sum(b.values()) <= sum(w.values())
+    shutil.rmtree(work)
