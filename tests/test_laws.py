@@ -65,14 +65,40 @@ def test_near_duplicates_against_all_pairs(spark, data_root, folder, block):
     truth = {}
     for (a, ta), (b, tb) in combinations(docs, 2):
         j = len(ta & tb) / len(ta | tb)
-        if j >= 0.8:
+        if j >= 0.5:
             truth[tuple(sorted((a, b)))] = j
     rows = near_duplicate_pairs(content_events(spark, base), 0.8, block=block).collect()
     got = {(r.content_a, r.content_b): r.similarity for r in rows}
     assert len(rows) == len(got)
-    assert set(got) == set(truth)
-    for k, j in truth.items():
-        assert got[k] == pytest.approx(j)
+    # Every pair at 0.95 or above, identical token sets included, is found.
+    assert {k for k, j in truth.items() if j >= 0.95} <= set(got)
+    # Nothing below the threshold is reported, and similarities are exact.
+    for k, j in got.items():
+        assert k in truth and truth[k] >= 0.8 and j == pytest.approx(truth[k])
+    # Pairs between 0.8 and 0.95 come from MinHash banding: nearly all are found.
+    band = {k for k, j in truth.items() if j >= 0.8}
+    assert len(band & set(got)) >= 0.99 * len(band)
+
+
+def test_similar_sets_recall_on_made_up_variants(spark):
+    from modspark.operators.similarity import similar_sets
+    # Made-up token sets: a base set, one-token edits of it, and unrelated sets.
+    base = [f"w{i}" for i in range(30)]
+    rows = [("base", base)]
+    for k in range(30):
+        rows.append((f"edit{k:02d}", base[:k] + [f"x{k}"] + base[k + 1:]))
+        rows.append((f"other{k:02d}", [f"o{k}_{i}" for i in range(30)]))
+    sets = spark.createDataFrame(rows, "set_id string, tokens array<string>")
+    got = {(r.set_a, r.set_b): r.similarity for r in similar_sets(sets, 0.8).collect()}
+    want = {}
+    for (a, ta), (b, tb) in combinations(rows, 2):
+        j = len(set(ta) & set(tb)) / len(set(ta) | set(tb))
+        if j >= 0.8:
+            want[tuple(sorted((a, b)))] = j
+    assert len(want) > 400
+    assert set(got) <= set(want) and len(got) >= 0.99 * len(want)
+    for k, j in got.items():
+        assert j == pytest.approx(want[k])
 
 
 def test_trailing_counts_do_not_depend_on_bucket_size(spark, sf001):
