@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from modspark.operators import chat as C
 from modspark.operators import windows as W
+from modspark.plans.common import stored
 from modspark.sources.tables import CHAT_CORE, chat_messages, read_table
 
 
@@ -80,8 +81,10 @@ def late_arrivals(spark: SparkSession, base: str, lateness_s: float = 10.0) -> D
 
 
 def channel_states(spark: SparkSession, base: str, size_s: int = 60) -> DataFrame:
-    """Per channel and window: active users, rate, raid and spam-wave flags."""
-    return W.channel_states(C.add_signals(C.prepare(chat_messages(spark, base, CHAT_CORE))), size_s)
+    """Per channel and window: active users, rate, raid and spam-wave flags,
+    written as a snapshot table."""
+    states = W.channel_states(C.add_signals(C.prepare(chat_messages(spark, base, CHAT_CORE))), size_s)
+    return stored(states, "channel_states")
 
 
 def user_window_stats(spark: SparkSession, base: str, window_s: int = 300) -> DataFrame:

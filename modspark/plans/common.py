@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modspark.operators import reputation as U
-from modspark.session import materialize
+from modspark.session import fresh_dir, materialize
+from modspark.sources.sinks import write_snapshot
 from modspark.sources.tables import content_events, read_table
 
 # Default evaluation instant of the report jobs (UTC). Every job takes an
@@ -41,6 +42,16 @@ def profiles(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
                                        read_table(spark, base, "accounts")))
 
 
+def stored(df: DataFrame, label: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new table under the checkpoint folder and return the
+    table as read back, with the columns and types of ``df``."""
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    write_snapshot(df, path, partition_by)
+    back = spark.read.parquet(path)
+    return back.select(*[F.col(c).cast(df.schema[c].dataType).alias(c) for c in df.columns])
+
+
 def side_by_side(*frames: DataFrame) -> DataFrame:
     """Combine one-row frames into one row (an equi-join on a constant key)."""
     out = frames[0].withColumn("_one", F.lit(1))

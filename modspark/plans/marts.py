@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from modspark.operators import marts as M
 from modspark.operators.reputation import ts_lit
-from modspark.plans.common import AS_OF, side_by_side
+from modspark.plans.common import AS_OF, side_by_side, stored
 from modspark.sources.tables import content_events, read_table
 
 
@@ -80,8 +80,8 @@ def content_with_results(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hourly_moderation_metrics(spark: SparkSession, base: str) -> DataFrame:
-    """Hourly moderation mart per content-creation hour."""
-    return hourly(spark, base)
+    """Hourly moderation mart per content-creation hour, written partitioned by hour."""
+    return stored(hourly(spark, base), "hourly_moderation_metrics", ["metric_hour"])
 
 
 def sla_performance(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:

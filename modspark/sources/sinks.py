@@ -15,9 +15,15 @@ from modspark.sources.tables import POST_TIEBREAK, first_copy
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as a new table at ``path`` (a folder of this run)."""
+    """Write ``df`` as a new table at ``path`` (a folder of this run).
+
+    Partitioned writes use the rebalance hint rather than a repartition on the
+    partition columns: AQE then splits a partition value that holds a large
+    share of the rows (a busy month) over several tasks and files, and merges
+    small ones.
+    """
     if partition_by:
-        df = df.repartition(*partition_by)
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -26,7 +32,7 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df``; others stay untouched."""
-    (df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
 
 
