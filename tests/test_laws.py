@@ -199,3 +199,28 @@ def test_chat_stream_state_ttl_only_forgets(spark, sf001):
     assert all(w[m] for m, rep in b.items() if rep)
     assert sum(b.values()) <= sum(w.values())
     shutil.rmtree(work)
+
+
+def test_tumbling_counts_stream_equals_batch(spark, sf001):
+    from modspark.operators import windows as W
+    from modspark.streaming.chat import tumbling_counts_stream
+    from modspark.streaming.common import file_stream
+
+    work = tempfile.mkdtemp(prefix="modspark-test-")
+    src = os.path.join(work, "src")
+    os.makedirs(src)
+    rows = read_table(spark, sf001, "chat_log").orderBy("ingest_ts", "message_id").toPandas()
+    rows["ingest_ts"] = rows["ingest_ts"].dt.tz_localize("UTC")
+    third = len(rows) // 3
+    for i in range(3):
+        rows.iloc[i * third:(i + 1) * third if i < 2 else len(rows)].to_parquet(
+            os.path.join(src, f"chat_log-{i}.parquet"), index=False, coerce_timestamps="us")
+    got, dropped = tumbling_counts_stream(spark, file_stream(spark, src, "chat_log", max_files=1),
+                                          os.path.join(work, "out"), os.path.join(work, "ckpt"),
+                                          watermark="3650 days")
+    want = W.tumbling_counts(C.prepare(chat_messages(spark, sf001)), "channel_id", 60)
+    cols = ["channel_id", "window_start", "window_end", "messages", "users"]
+    assert dropped == 0
+    assert got.count() == want.count()
+    assert got.select(cols).exceptAll(want.select(cols)).count() == 0
+    shutil.rmtree(work)
