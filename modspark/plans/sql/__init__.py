@@ -33,7 +33,8 @@ def load(name: str) -> str:
 # Marts other reference queries build on.
 MARTS = {"hourly": "hourly_moderation_metrics", "sla": "sla_performance", "risk": "user_risk_analysis",
          "staged_tasks": "stage_review_tasks", "activity": "activity_counters",
-         "impact": "violation_impact", "reputation": "reputation_scores", "profiles": "risk_profiles"}
+         "impact": "violation_impact", "reputation": "reputation_scores", "profiles": "risk_profiles",
+         "signals": "chat_message_signals"}
 
 
 def _strip_comments(sql: str) -> str:
