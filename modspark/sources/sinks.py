@@ -24,7 +24,10 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     """
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-    w = df.write.mode("overwrite")
+    # The folder is new, so a plain create-only write suffices; an overwrite
+    # would go through dynamic partition overwrite (staging and a rename per
+    # partition) under the session's settings.
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
