@@ -82,12 +82,16 @@ def add_trailing_counts(df: DataFrame) -> DataFrame:
 
 
 def add_minute_rank(df: DataFrame) -> DataFrame:
-    """Rank of the message among the user's messages in its clock minute."""
+    """Rank of the message among the user's messages in its clock minute.
+
+    Computed with the two-level position scan over one-second buckets inside
+    each (user, minute), so a bot flooding within one minute is still spread
+    over many tasks.
+    """
     minute = F.floor(F.col("t_us") / F.lit(60 * S.US))
-    w = Window.partitionBy("user_id", "_minute").orderBy("t_us", "message_id")
-    return (df.withColumn("_minute", minute)
-              .withColumn("minute_rank", F.row_number().over(w))
-              .drop("_minute"))
+    keyed = df.withColumn("_um", F.to_json(F.struct(F.col("user_id"), minute.alias("m"))))
+    ranked = S.add_positions(keyed, "_um", "t_us", "message_id", bucket_us=S.US, out="minute_rank")
+    return ranked.drop("_um", "minute_rank_bucket")
 
 
 def add_gap(df: DataFrame) -> DataFrame:
