@@ -224,3 +224,29 @@ def test_tumbling_counts_stream_equals_batch(spark, sf001):
     assert got.count() == want.count()
     assert got.select(cols).exceptAll(want.select(cols)).count() == 0
     shutil.rmtree(work)
+
+
+def test_content_stream_covers_every_event_once_across_restart(spark, sf001):
+    from modspark.streaming.common import file_stream, read_batches
+    from modspark.streaming.content import moderate_content_stream
+
+    work = tempfile.mkdtemp(prefix="modspark-test-")
+    src = os.path.join(work, "src")
+    os.makedirs(src)
+    rows = read_table(spark, sf001, "inbound_records").orderBy("timestamp", "topic", "partition", "offset").toPandas()
+    rows["timestamp"] = rows["timestamp"].dt.tz_localize("UTC")
+    half = len(rows) // 2
+    rows.iloc[:half].to_parquet(os.path.join(src, "inbound_records-0.parquet"), index=False, coerce_timestamps="us")
+    rows.iloc[half:].to_parquet(os.path.join(src, "inbound_records-1.parquet"), index=False, coerce_timestamps="us")
+    root = os.path.join(work, "out")
+    first = moderate_content_stream(spark, sf001, file_stream(spark, src, "inbound_records", max_files=1), root)
+    n = first.count()
+    again = moderate_content_stream(spark, sf001, file_stream(spark, src, "inbound_records", max_files=1), root)
+    assert again.count() == n
+    ingested = {r.content_id for r in SR.ingest_content_events(spark, sf001).select("content_id").collect()}
+    streamed = again.select("id", "content_id").distinct().collect()
+    assert {r.content_id for r in streamed} == ingested
+    assert len({r.id for r in streamed}) == len(ingested)
+    dead = read_batches(spark, os.path.join(root, "dead_letters"))
+    assert dead.count() == SR.dead_letter_records(spark, sf001).count()
+    shutil.rmtree(work)
