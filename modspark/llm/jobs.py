@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modspark.llm import packing, token_counts, url_filter
+from modspark.llm import bpe, exact_dedup, language_id, packing, token_counts, toxicity, url_filter
+from modspark.llm.samples import fold
 from modspark.llm.storage import scratch_dir
 from modspark.llm.tokenizers_io import vocabulary_path
 from modspark.sources.tables import read_table
@@ -45,3 +46,33 @@ def pack_rows(docs: DataFrame) -> DataFrame:
     pieces = packing.pack_documents(docs, vocabulary_path("byte_bpe_50k.json"), end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def exact_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Which documents repeat another's text, with a digest of every normalised text."""
+    docs = read_table(spark, base, "documents")
+    digests = docs.select("doc_id", F.sha2(exact_dedup.normalised(), 256).alias("text_sha256"))
+    return exact_dedup.duplicates(docs).join(digests, "doc_id")
+
+
+def byte_bpe_round_trip(spark: SparkSession, base: str) -> DataFrame:
+    """Token ids of every document and the text decoded from them, as digests."""
+    coded = bpe.round_trip(read_table(spark, base, "documents"), vocabulary_path("byte_bpe_multi_50k.tiktoken"))
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, base: str, threshold: float = 0.3) -> DataFrame:
+    """Toxicity of every document; a quarter of the ids is held out from training."""
+    docs, held_out = read_table(spark, base, "documents"), fold("doc_id", 4) == 2
+    model = toxicity.fit(docs, read_table(spark, base, "labels").where(~held_out))
+    return (toxicity.score_documents(docs, model, threshold)
+                    .select("doc_id", held_out.alias("held_out"), "score",
+                            (F.col("score") >= threshold).cast("int").alias("predicted"), "offending"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Language of every document; a third of the ids is held out from training."""
+    docs, held_out = read_table(spark, base, "documents"), fold("doc_id", 3) == 1
+    model = language_id.fit(docs.where(~held_out))
+    return language_id.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
