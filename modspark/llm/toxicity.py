@@ -21,25 +21,37 @@ from modspark.llm.words import Words, byte_set, mixed, text_bytes
 LETTERS = byte_set((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 SENTENCE_END = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
 # Words count as a whole and by their first bytes, which endings leave alone.
-HEADS = (5, 6)
+HEADS = (4, 5, 6)
+# Log odds of a sentence without any telling word: so low that thousands of them don't add up.
+BIAS = -10.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each feature bucket and the score of a sentence that has none."""
+    """The features that tell, in order, and the weight of each."""
 
+    features: np.ndarray
     weights: np.ndarray
-    bias: float
+
+    def find(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where known features are in a flat array, and which they are."""
+        if not len(self.features):
+            return np.zeros((2, 0), np.int64)
+        may = np.zeros(1 << 16, bool)
+        may[self.features >> 15] = True
+        places = np.flatnonzero(may[features >> 15])
+        which = np.minimum(np.searchsorted(self.features, features[places]), len(self.features) - 1)
+        known = self.features[which] == features[places]
+        return places[known], which[known]
 
 
 class _Sentences:
     """Features of the words of many texts, by sentence."""
 
-    def __init__(self, column: pa.Array, bits: int):
+    def __init__(self, column: pa.Array):
         self.data, self.bounds = text_bytes(column)
         words = Words(self.data, self.bounds, LETTERS, HEADS)
-        keys = [words.hashes, *(h + np.uint64(k + 1) for k, h in enumerate(words.heads))]
-        self.features = np.stack([(mixed(k) >> np.uint64(64 - bits)).astype(np.int32) for k in keys], 1)
+        self.features = np.stack([(mixed(k) >> np.uint64(33)).astype(np.int32) for k in (words.hashes, *words.heads)], 1)
         stops = np.cumsum(SENTENCE_END[self.data], dtype=np.int64)
         doc = np.repeat(np.arange(len(column)), np.diff(words.first))
         place = (stops[words.begin] if len(stops) else np.zeros(0, np.int64)) + doc
@@ -52,10 +64,12 @@ class _Sentences:
         self.end = words.end[np.append(self.start[1:], len(place)) - 1] if len(place) else self.begin
 
     def scores(self, model: ToxicityModel) -> np.ndarray:
-        """The log odds of every sentence."""
-        if not len(self.start):
-            return np.zeros(0)
-        return np.add.reduceat(model.weights[self.features].sum(1, dtype=np.float64), self.start) + model.bias
+        """The log odds of every sentence; a feature counts once in each."""
+        places, which = model.find(self.features.ravel())
+        sentence = self.sentence[places // self.features.shape[1]]
+        once = np.unique(sentence * (len(model.features) + 1) + which)
+        sentence, which = np.divmod(once, len(model.features) + 1)
+        return np.bincount(sentence, model.weights[which], len(self.start)) + BIAS
 
 
 def noisy_or(log_odds: np.ndarray, doc: np.ndarray, n: int) -> np.ndarray:
@@ -63,7 +77,7 @@ def noisy_or(log_odds: np.ndarray, doc: np.ndarray, n: int) -> np.ndarray:
     return -np.expm1(-np.bincount(doc, np.logaddexp(0, log_odds), n))
 
 
-def fit(docs: DataFrame, labels: DataFrame, per_label: int = 4000, bits: int = 18, steps: int = 80) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, per_label: int = 3000, steps: int = 80) -> ToxicityModel:
     """Learn from documents (doc_id, text) and their labels (doc_id, toxic).
 
     At most about ``per_label`` documents of each label are used, spread over the
@@ -73,7 +87,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = 4000, bits: int = 1
 
     def features(batches):
         for batch in batches:
-            found = _Sentences(batch.column(0), bits)
+            found = _Sentences(batch.column(0))
             parts = np.split(found.features, found.start[1:]) if len(found.start) else []
             sets = [np.unique(p).astype("<i4").tobytes() for p in parts]
             toxic = batch.column(1).to_numpy()[found.doc]
@@ -85,38 +99,38 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = 4000, bits: int = 1
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic", "doc_id")
     rows = sample.mapInArrow(features, "doc_id long, toxic int, features binary").toPandas().sort_values("doc_id", kind="stable")
     if rows.toxic.nunique() < 2:
-        return ToxicityModel(np.zeros(1 << bits, np.float32), -12.0)
-    return _descend(rows, bits, steps)
+        return ToxicityModel(np.zeros(0, np.int32), np.zeros(0))
+    return _descend(rows, steps)
+
 
+def _descend(rows: pd.DataFrame, steps: int, least: int = 10, penalty: float = 4.0) -> ToxicityModel:
+    """Adam on the log loss of documents plus ``penalty`` times the sum of the weights.
 
-def _descend(rows: pd.DataFrame, bits: int, steps: int) -> ToxicityModel:
-    """Adam on the log loss of documents."""
+    Weights are never negative: words can make a sentence toxic, none excuses it.
+    With the penalty, words that a few documents happen to share stay at 0.
+    Features of fewer than ``least`` sentences are left out."""
+    whole = rows.groupby("doc_id", sort=False).features.agg(b"".join)
+    rows = rows[rows.doc_id.isin(whole.drop_duplicates().index)]  # copies would count as evidence again
     doc = pd.factorize(rows.doc_id)[0]
     label = rows.toxic.to_numpy()[np.unique(doc, return_index=True)[1]]
     features = np.frombuffer(b"".join(rows.features), "<i4")
     sentence = np.repeat(np.arange(len(rows)), rows.features.str.len().to_numpy() // 4)
-    # Features of fewer than four sentences teach nothing that carries over.
-    known, features, counts = np.unique(features, return_inverse=True, return_counts=True)
-    common = counts[features] >= 4
-    features, sentence = features[common], sentence[common]
-    share = np.where(label == 1, 0.5 / (label == 1).mean(), 0.5 / (label == 0).mean())
-    w = np.zeros(len(known) + 1)
-    w[-1] = -5.0
-    first, second = np.zeros_like(w), np.zeros_like(w)
+    known, counts = np.unique(features, return_counts=True)
+    known = known[counts >= least]
+    at = np.minimum(np.searchsorted(known, features), len(known) - 1) if len(known) else np.zeros(0, int)
+    common = known[at] == features if len(known) else np.zeros(len(features), bool)
+    features, sentence = at[common] if len(known) else at, sentence[common]
+    w, first, second = np.zeros((3, len(known)))
     for step in range(1, steps + 1):
-        z = np.bincount(sentence, w[features], len(rows)) + w[-1]
+        z = np.bincount(sentence, w[features], len(rows)) + BIAS
         p = np.exp(-np.logaddexp(0, -z))
-        clean = np.bincount(doc, np.logaddexp(0, z), len(label))  # -log of the chance of no toxic sentence
-        slope = np.where(label == 1, -1 / np.expm1(np.maximum(clean, 1e-9)), 1.0) * share
-        g = slope[doc] * p / len(label)
-        grad = np.append(np.bincount(features, g[sentence], len(known)), g.sum())
-        grad[:-1] += 1e-6 * w[:-1]
+        clean = np.bincount(doc, np.logaddexp(0, z), len(label))  # minus the log of the chance of no toxic sentence
+        slope = np.where(label == 1, -1 / np.expm1(np.clip(clean, 1e-9, 500)), 1.0)
+        grad = np.bincount(features, (slope[doc] * p)[sentence], len(known)) + penalty
         first += 0.1 * (grad - first)
         second += 0.01 * (grad * grad - second)
-        w -= 0.15 * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-    weights = np.zeros(1 << bits, np.float32)
-    weights[known] = w[:-1]
-    return ToxicityModel(weights, float(w[-1]))
+        w = np.maximum(w - 0.2 * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8), 0)
+    return ToxicityModel(known[w > 0], w[w > 0])
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
@@ -125,14 +139,13 @@ def score_documents(docs: DataFrame, model: ToxicityModel, threshold: float = 0.
     ``offending`` lists the sentences that alone reach ``threshold``, in text
     order. A text without words, or null, has score 0 and no sentences. Repeated
     rows give a row each; other columns are ignored."""
-    bits = len(model.weights).bit_length() - 1
     limit = np.log(threshold / (1 - threshold))
 
     def score(batches):
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
-                found = _Sentences(batch.column(1), bits)
+                found = _Sentences(batch.column(1))
                 odds = found.scores(model)
                 offending = [[] for _ in range(batch.num_rows)]
                 for k in np.flatnonzero(odds >= limit).tolist():
