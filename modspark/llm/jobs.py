@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modspark.llm import bpe, exact_dedup, language_id, packing, token_counts, toxicity, url_filter
+from modspark.llm import bpe, exact_dedup, jaccard_join, language_id, packing, token_counts, toxicity, url_filter
 from modspark.llm.samples import fold
 from modspark.llm.storage import scratch_dir
 from modspark.llm.tokenizers_io import vocabulary_path
@@ -76,3 +76,8 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     docs, held_out = read_table(spark, base, "documents"), fold("doc_id", 3) == 1
     model = language_id.fit(docs.where(~held_out))
     return language_id.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word shingles."""
+    return jaccard_join.similar_documents(read_table(spark, base, "documents"))
