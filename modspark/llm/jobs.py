@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modspark.llm import bpe, embedding_dedup, exact_dedup, jaccard_join, language_id, packing, token_counts, toxicity, url_filter
+from modspark.llm import bpe, embedding_dedup, exact_dedup, jaccard_join, language_id, line_dedup, packing, token_counts, toxicity, url_filter
 from modspark.llm.samples import fold
 from modspark.llm.storage import scratch_dir
 from modspark.llm.tokenizers_io import vocabulary_path
@@ -86,3 +86,8 @@ def similar_documents(spark: SparkSession, base: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """Groups of embeddings that point in nearly the same direction."""
     return embedding_dedup.similar_vectors(read_table(spark, base, "embeddings"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Documents without the lines that an earlier document, or the same one, already has."""
+    return line_dedup.without_repeated_lines(read_table(spark, base, "documents"))
