@@ -11,8 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from modspark.llm.samples import per_class
 from modspark.llm.words import mixed, text_bytes
@@ -92,6 +92,22 @@ def _log_likelihood(data: np.ndarray, model: LanguageModel) -> np.ndarray:
     return total
 
 
+def _predict(column: pa.Array, model: LanguageModel) -> tuple[list[str], list[float]]:
+    data, bounds = text_bytes(column)
+    lettered = pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False).to_pylist()
+    names, scores = [], []
+    for a, b, known in zip(bounds[:-1], bounds[1:], lettered, strict=True):
+        if not known or not model.languages:
+            names.append(UNKNOWN)
+            scores.append(0.0)
+            continue
+        total = _log_likelihood(data[a:b], model)
+        odds = np.exp(total - total.max())
+        names.append(model.languages[int(odds.argmax())])
+        scores.append(float(odds.max() / odds.sum()))
+    return names, scores
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """(doc_id, lang_pred, score) of every row of ``docs`` (doc_id, text).
 
@@ -101,19 +117,19 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batches):
         for batch in batches:
-            data, bounds = text_bytes(batch.column(1))
-            names, scores = [], []
-            for a, b, lettered in zip(bounds[:-1], bounds[1:], batch.column(2).to_pylist(), strict=True):
-                if not lettered or not model.languages:
-                    names.append(UNKNOWN)
-                    scores.append(0.0)
-                    continue
-                total = _log_likelihood(data[a:b], model)
-                odds = np.exp(total - total.max())
-                names.append(model.languages[int(odds.argmax())])
-                scores.append(float(odds.max() / odds.sum()))
+            names, scores = _predict(batch.column(1), model)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                              names=["doc_id", "lang_pred", "score"])
 
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return docs.select("doc_id", "text", lettered.alias("lettered")).mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
+
+
+def drop_unknown(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs`` whose text is in a language, with all columns."""
+    text = docs.columns.index("text")
+
+    def keep(batches):
+        for batch in batches:
+            yield batch.filter(pa.array([n != UNKNOWN for n in _predict(batch.column(text), model)[0]], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

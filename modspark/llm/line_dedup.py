@@ -16,8 +16,11 @@ from modspark.llm.storage import stored
 
 SHINGLE = 5
 BUCKET_BITS = 16
-# Where a line is: documents by id, lines from the top.
-PLACE = F.struct("doc_id", "line")
+
+
+def _place() -> Column:
+    """Where a line is: documents by id, lines from the top."""
+    return F.struct("doc_id", "line")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -73,7 +76,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     repeat only equal ones. Ids must be distinct."""
     lines = _lines(docs).select("doc_id", "line", F.xxhash64("words").alias("key"), _shingles(F.col("words")).alias("shingles"))
     places = stored(lines.select("doc_id", "line", "key"), "line-places")
-    first = stored(places.groupBy("key").agg(F.min(PLACE).alias("place")), "first-lines")
+    first = stored(places.groupBy("key").agg(F.min(_place()).alias("place")), "first-lines")
     prefixes = stored(_prefixes(lines, _frequencies(lines)).groupBy("shingle", "key").agg(F.first("position").alias("position"), F.first("n").alias("n")), "line-prefixes")
     shared = prefixes.groupBy("shingle").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("shingle")
     members = stored(prefixes.join(shared, "shingle", "left_semi").join(first, "key"), "shared-line-shingles")
@@ -95,7 +98,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     repeated = similar.select(F.col("later").alias("key")).distinct().withColumn("similar", F.lit(True))
     return (places.join(first, "key").join(repeated, "key", "left")
-                  .where(F.col("similar") | (PLACE > F.col("place"))).select("doc_id", "line"))
+                  .where(F.col("similar") | (_place() > F.col("place"))).select("doc_id", "line"))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ SENTENCE_END = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
 HEADS = (4, 5, 6)
 # Log odds of a sentence without any telling word: so low that thousands of them don't add up.
 BIAS = -10.0
+STEP = 1000  # texts scored at once
 
 
 @dataclass(frozen=True)
@@ -133,6 +134,13 @@ def _descend(rows: pd.DataFrame, steps: int, least: int = 10, penalty: float = 4
     return ToxicityModel(known[w > 0], w[w > 0])
 
 
+def _score(column: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, _Sentences, np.ndarray]:
+    """The scores of some texts, their sentences, and the log odds of those."""
+    found = _Sentences(column)
+    odds = found.scores(model)
+    return noisy_or(odds, found.doc, len(column)), found, odds
+
+
 def score_documents(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """(doc_id, score, offending) of every row of ``docs`` (doc_id, text).
 
@@ -143,15 +151,26 @@ def score_documents(docs: DataFrame, model: ToxicityModel, threshold: float = 0.
 
     def score(batches):
         for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
-                found = _Sentences(batch.column(1))
-                odds = found.scores(model)
+            for at in range(0, whole.num_rows, STEP):
+                batch = whole.slice(at, STEP)
+                scores, found, odds = _score(batch.column(1), model)
                 offending = [[] for _ in range(batch.num_rows)]
                 for k in np.flatnonzero(odds >= limit).tolist():
                     offending[found.doc[k]].append(found.data[found.begin[k]:found.end[k]].tobytes().decode("utf-8", "replace"))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(noisy_or(odds, found.doc, batch.num_rows)), pa.array(offending, pa.list_(pa.string()))],
-                    names=["doc_id", "score", "offending"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores), pa.array(offending, pa.list_(pa.string()))],
+                                                 names=["doc_id", "score", "offending"])
 
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double, offending array<string>")
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``threshold``, with all columns."""
+    text = docs.columns.index("text")
+
+    def keep(batches):
+        for whole in batches:
+            for at in range(0, whole.num_rows, STEP):
+                batch = whole.slice(at, STEP)
+                yield batch.filter(pa.array(_score(batch.column(text), model)[0] < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
