@@ -233,13 +233,18 @@ def decide_service(df: DataFrame) -> DataFrame:
         F.col("is_burst").alias("is_burst_detected"))
 
 
+def windowed_text_spam(text: Column) -> Column:
+    """The part of the windowed spam score that the text alone gives."""
+    caps = (F.length(text) > 0) & (caps_ratio(text) > F.lit(0.7))
+    return (F.when(count_substring(text, "http") > 2, F.lit(0.4)).otherwise(0.0)
+            + F.when(caps, F.lit(0.3)).otherwise(0.0))
+
+
 def decide_windowed(df: DataFrame) -> DataFrame:
     """Windowed-profile decision from the features of :func:`features`."""
     text = F.col("text")
-    caps = (F.length(text) > 0) & (caps_ratio(text) > F.lit(0.7))
     spam_score = F.least(F.lit(1.0),
-                         F.when(count_substring(text, "http") > 2, F.lit(0.4)).otherwise(0.0)
-                         + F.when(caps, F.lit(0.3)).otherwise(0.0)
+                         windowed_text_spam(text)
                          + F.when(F.col("prev_velocity") > 1.0, F.lit(0.3)).otherwise(0.0))
     tox = toxicity_score(text, policy.WINDOWED_TOXIC_WORDS, 0.3)
     d = df.withColumn("spam_score", spam_score).withColumn("toxicity_score", tox)

@@ -17,13 +17,14 @@ from modspark.operators.reputation import whole_days
 
 
 def stage_content(content: DataFrame) -> DataFrame:
-    """Dated content with filled text and length, media and time-bucket columns."""
-    text = F.coalesce("text_content", F.lit(""))
+    """Dated content with filled text and length, media and time-bucket columns.
+
+    Content that comes without ``text_content`` has no text columns in the result."""
+    text = F.coalesce(F.col("text_content"), F.lit(""))
+    texts = [text.alias("text_content"), F.length(text).cast("int").alias("text_length")] if "text_content" in content.columns else []
     media = F.coalesce(F.size("media_urls"), F.lit(0))
     return (content.where(F.col("created_at").isNotNull())
-                   .select("content_id", "user_id", "content_type",
-                           text.alias("text_content"),
-                           F.length(text).cast("int").alias("text_length"),
+                   .select("content_id", "user_id", "content_type", *texts,
                            (F.col("image_url").isNotNull() | (media > 0)).alias("has_media"),
                            media.cast("int").alias("media_count"),
                            "created_at",

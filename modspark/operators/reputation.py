@@ -192,9 +192,9 @@ def apply_sanctions(violations: DataFrame) -> DataFrame:
     mute_until = F.col("created_at") + F.expr("INTERVAL 24 HOURS")
     level = F.when(F.col("rule") == "mute", "restricted").when(F.col("rule") == "watch", "watch")
     g = r.groupBy("user_id").agg(
-        F.bool_or(is_ban).alias("is_banned"),
+        F.coalesce(F.bool_or(is_ban), F.lit(False)).alias("is_banned"),
         F.max_by(F.struct(ban_until.alias("u")), F.when(is_ban, order)).alias("_ban"),
-        F.bool_or(F.col("rule") == "mute").alias("is_muted"),
+        F.coalesce(F.bool_or(F.col("rule") == "mute"), F.lit(False)).alias("is_muted"),
         F.max_by(F.struct(mute_until.alias("u")), F.when(F.col("rule") == "mute", order)).alias("_mute"),
         F.max_by(F.struct(level.alias("l")), F.when(level.isNotNull(), order)).alias("_lvl"),
         F.bool_or(F.col("rule") == "watch").alias("_watch"))

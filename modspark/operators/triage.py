@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from modspark import policy
 from modspark.functions.text import NOT_WS, matches_hinted, text_or_empty
 
-URL_HOST_PATTERN = f"https?://(?:www\\.)?({NOT_WS.replace(']', '/]', 1)}+)"
+# A lookahead, so that a link inside another link's query is seen as well.
+URL_HOST_PATTERN = f"(?=https?://(?:www\\.)?({NOT_WS.replace(']', '/]', 1)}+))"
 
 
 def link_hosts(text: Column) -> Column:

@@ -23,7 +23,7 @@ def latest(df: DataFrame, col: str) -> dt.datetime | None:
 
 
 def counters(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
-    return U.activity_counters(content_events(spark, base), read_table(spark, base, "mod_results"),
+    return U.activity_counters(content_events(spark, base, ["user_id", "created_at"]), read_table(spark, base, "mod_results"),
                                read_table(spark, base, "violations_log"), as_of)
 
 

@@ -53,7 +53,7 @@ def score_posts_text(spark: SparkSession, base: str) -> DataFrame:
 
 def attach_image_scores(spark: SparkSession, base: str) -> DataFrame:
     """Supplied image scores of each post, by the URL that would be analysed."""
-    content = content_events(spark, base)
+    content = content_events(spark, base, ["image_url", "media_urls"])
     by_url = S.image_scores_by_url(content, read_table(spark, base, "mod_results"),
                                    read_table(spark, base, "image_scans"))
     return S.attach_image_scores(content, by_url).select(
@@ -79,7 +79,7 @@ def create_review_tasks(spark: SparkSession, base: str) -> DataFrame:
 
 def violation_events(spark: SparkSession, base: str) -> DataFrame:
     """Violation events of every stored rejected result."""
-    return D.violation_events(read_table(spark, base, "mod_results"), content_events(spark, base))
+    return D.violation_events(read_table(spark, base, "mod_results"), content_events(spark, base, ["user_id"]))
 
 
 def sla_status(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
@@ -127,14 +127,15 @@ def risk_profiles(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
 
 def attach_risk_profile(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     """Author risk profile of each post; unknown authors are normal, risk 0.5."""
-    df = D.attach_risk_profile(content_events(spark, base), common.profiles(spark, base, as_of))
+    df = D.attach_risk_profile(content_events(spark, base, ["user_id"]), common.profiles(spark, base, as_of))
     return df.select("content_id", "user_id", "risk_level", "user_risk", "requires_review",
                      "fast_track", "is_bursting")
 
 
 def fast_approve_candidates(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     """Posts approved at once: trusted author, no media, not bursting."""
-    df = D.attach_risk_profile(content_events(spark, base), common.profiles(spark, base, as_of))
+    posts = content_events(spark, base, ["user_id", "image_url", "media_urls"])
+    df = D.attach_risk_profile(posts, common.profiles(spark, base, as_of))
     return df.where(D.can_fast_approve(df)).select(
         "content_id", F.lit("approved").alias("decision"), F.lit("tier1_fast").alias("tier"),
         F.lit(0).alias("severity"), F.lit(0.0).alias("risk"))

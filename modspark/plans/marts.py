@@ -7,12 +7,18 @@ from pyspark.sql import functions as F
 
 from modspark.operators import marts as M
 from modspark.operators.reputation import ts_lit
-from modspark.plans.common import AS_OF, side_by_side, stored
+from modspark.plans.common import AS_OF, side_by_side
+from modspark.session import fresh_dir
+from modspark.sources.sinks import write_mart
 from modspark.sources.tables import content_events, read_table
 
 
+STAGED_COLUMNS = ("user_id", "content_type", "image_url", "media_urls", "created_at")
+
+
 def _staged_content(spark, base):
-    return M.stage_content(content_events(spark, base))
+    """Staged content without its texts, which the marts don't use."""
+    return M.stage_content(content_events(spark, base, STAGED_COLUMNS))
 
 
 def _staged_results(spark, base):
@@ -43,16 +49,12 @@ def risk_mart(spark, base, as_of=AS_OF):
     return M.user_risk_analysis(read_table(spark, base, "accounts"),
                                 read_table(spark, base, "violations_log"),
                                 read_table(spark, base, "mod_results"),
-                                content_events(spark, base), ts_lit(as_of))
+                                content_events(spark, base, ["user_id"]), ts_lit(as_of))
 
 
 def stage_content(spark: SparkSession, base: str) -> DataFrame:
     """Cleaned content: dated rows, filled text, length, media and time buckets."""
-    return _staged_content(spark, base).drop("text_content").select(
-        "content_id", "user_id", "content_type",
-        F.coalesce(F.col("text_length"), F.lit(0)).alias("text_length"), "has_media", "media_count",
-        "created_at", "created_hour", "created_date").join(
-        _staged_content(spark, base).select("content_id", "text_content"), "content_id").select(
+    return M.stage_content(content_events(spark, base, (*STAGED_COLUMNS, "text_content"))).select(
         "content_id", "user_id", "content_type", "text_content", "text_length", "has_media",
         "media_count", "created_at", "created_hour", "created_date")
 
@@ -81,7 +83,9 @@ def content_with_results(spark: SparkSession, base: str) -> DataFrame:
 
 def hourly_moderation_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Hourly moderation mart per content-creation hour, written partitioned by hour."""
-    return stored(hourly(spark, base), "hourly_moderation_metrics", ["metric_hour"])
+    mart, path = hourly(spark, base), fresh_dir(spark, "hourly_moderation_metrics")
+    write_mart(mart, path)
+    return spark.read.schema(mart.schema).parquet(path).select(mart.columns)
 
 
 def sla_performance(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:

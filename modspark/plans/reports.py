@@ -188,7 +188,7 @@ def _kv(key: str, col: str) -> Column:
 def operational_metrics(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     """Counters and gauges as (metric, labels, value) rows."""
     t = ts_lit(as_of)
-    content = content_events(spark, base)
+    content = content_events(spark, base, ["user_id", "content_type", "created_at"])
     r = read_table(spark, base, "mod_results")
     processed = (r.select("content_id", "decision").join(content.select("content_id", "content_type"), "content_id")
                   .groupBy("decision", "content_type").count())
@@ -420,7 +420,7 @@ def daily_metrics(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     nu = read_table(spark, base, "accounts").groupBy(F.to_date("created_at").alias("metric_date")).agg(
         F.count(F.lit(1)).alias("new_users"))
     verdicts = read_table(spark, base, "review_verdicts")
-    content = content_events(spark, base).select("content_id", "user_id")
+    content = content_events(spark, base, ["user_id"])
     banned = (verdicts.where(F.col("user_banned")).join(content, "content_id")
               .groupBy(F.to_date("created_at").alias("metric_date"))
               .agg(F.count_distinct("user_id").alias("banned_users")))
@@ -459,16 +459,17 @@ def sla_metrics(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     """Hourly SLA metrics per priority (waits in seconds) and 7-day compliance."""
     t = ts_lit(as_of)
     tasks = read_table(spark, base, "review_tasks")
-    staged = M.task_sla(tasks, t).select("priority", "created_at", "created_hour", "met_sla", "wait_minutes")
-    staged = staged.withColumn("_wait", F.col("wait_minutes") * F.lit(60.0))
+    # Whole microseconds, so that truncating to seconds never falls one short.
+    wait = F.unix_micros(F.coalesce("completed_at", t)) - F.unix_micros("created_at")
+    staged = M.task_sla(tasks, t).select("priority", "created_at", "created_hour", "met_sla", wait.alias("_wait"))
 
     def summary(df: DataFrame, keys: list) -> DataFrame:
         g = df.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("total_tasks"),
             F.count_if(F.col("met_sla") == F.lit(True)).alias("completed_within_sla"),
             F.count_if(F.col("met_sla") == F.lit(False)).alias("breached_sla"),
-            F.avg("_wait").cast("long").alias("avg_wait_seconds"),
-            F.max("_wait").cast("long").alias("max_wait_seconds"))
+            (F.avg("_wait") / 1_000_000).cast("long").alias("avg_wait_seconds"),
+            F.expr("max(_wait) div 1000000").alias("max_wait_seconds"))
         judged = F.col("completed_within_sla") + F.col("breached_sla")
         return g.withColumn("compliance_pct", F.when(judged > 0, F.lit(100.0) * F.col("completed_within_sla") / judged))
 

@@ -7,13 +7,15 @@ session's checkpoint folder (a fresh folder per run) and returns that table.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modspark.operators import marts as M
 from modspark.operators.reputation import ts_lit
 from modspark.plans.common import AS_OF
+from modspark.plans.marts import STAGED_COLUMNS
 from modspark.session import fresh_dir
 from modspark.sources import sinks as K
 from modspark.sources.tables import chat_messages, content_events, read_table
@@ -47,12 +49,11 @@ def append_review_tasks(spark: SparkSession, base: str, cutoff=SPLIT_AT) -> Data
     """Task table after appending an overlapping batch; ids never repeat."""
     tasks = read_table(spark, base, "review_tasks")
     c = ts_lit(cutoff)
-    existing = tasks.where(F.col("created_at") < c)
-    batch = tasks.where(F.col("created_at") >= c - F.expr("INTERVAL 1 DAY"))
     path = fresh_dir(spark, "review_tasks")
-    K.write_snapshot(K.append_new(existing, batch), path)
-    return K.read_back(spark, path).select("id", "content_id", "priority", "sla_deadline", "is_completed",
-                                           "created_at")
+    K.write_snapshot(tasks.where(F.col("created_at") < c), path)
+    K.append_new(tasks.where(F.col("created_at") >= c - F.expr("INTERVAL 1 DAY")), path)
+    return spark.read.schema(tasks.schema).parquet(path).select("id", "content_id", "priority", "sla_deadline",
+                                                                "is_completed", "created_at")
 
 
 def upsert_reputation(spark: SparkSession, base: str) -> DataFrame:
@@ -75,24 +76,44 @@ def store_chat_messages(spark: SparkSession, base: str) -> DataFrame:
                                            "created_at", "month", "decision", "severity")
 
 
-def _hourly_before(spark, base, t):
-    content = content_events(spark, base).where(F.col("created_at") < t)
-    staged = M.stage_results(read_table(spark, base, "mod_results"), read_table(spark, base, "model_scores"),
-                             read_table(spark, base, "image_scans"))
-    fact = M.content_with_results(M.stage_content(content), staged, read_table(spark, base, "accounts"))
-    return M.hourly_metrics(fact)
+def _hourly_between(spark, base, start, end) -> DataFrame:
+    """The hourly mart of the posts created from ``start`` until before ``end``.
+
+    Only those posts are deduplicated and joined: a post is found by any of its copies."""
+    wanted = (F.col("created_at") >= start) & (F.col("created_at") < end)
+    ids = read_table(spark, base, "posts").where(wanted).select("content_id").distinct()
+    posts = content_events(spark, base, STAGED_COLUMNS, among=ids).where(wanted)
+    results = read_table(spark, base, "mod_results").join(ids, "content_id", "left_semi")
+    staged = M.stage_results(results, read_table(spark, base, "model_scores"), read_table(spark, base, "image_scans"))
+    return M.hourly_metrics(M.content_with_results(M.stage_content(posts), staged, read_table(spark, base, "accounts")))
+
+
+def _refresh(spark: SparkSession, name: str, compute: Callable[[Column, bool], DataFrame]) -> DataFrame:
+    """Build a mart by ``compute(first hour, False)`` and refresh it with ``compute(first hour, True)``.
+
+    Only hours from one hour before the newest stored one are computed anew and
+    replaced; files of older hours are left alone."""
+    path = fresh_dir(spark, name)
+    first = compute(F.lit("0001-01-01 00:00:00").cast("timestamp"), False)
+    K.write_mart(first, path)
+    stored = spark.read.schema(first.schema).parquet(path)
+    start = K.refresh_from(stored)
+    K.replace_hours(compute(start, True).where(F.col("metric_hour") >= start).select(first.columns), path)
+    return spark.read.schema(first.schema).parquet(path).select(first.columns)
 
 
 def refresh_hourly_mart(spark: SparkSession, base: str, t1=SPLIT_AT, t2=AS_OF) -> DataFrame:
-    """Hourly mart built before ``t1`` and refreshed with posts before ``t2``.
-
-    Only hours from one hour before the stored newest hour are recomputed;
-    their partitions are overwritten and older partitions are left alone.
-    """
-    path = fresh_dir(spark, "hourly_mart")
-    K.write_snapshot(_hourly_before(spark, base, ts_lit(t1)), path, ["metric_hour"])
-    stored = K.read_back(spark, path)
-    fresh = K.refreshed_rows(stored, _hourly_before(spark, base, ts_lit(t2)))
-    K.overwrite_partitions(fresh.select(*stored.columns), path, ["metric_hour"])
-    return K.read_back(spark, path).select("metric_hour", "total_content", "approved_count", "rejected_count",
-                                           "avg_processing_time_ms")
+    """Hourly mart built before ``t1`` and refreshed with posts before ``t2``."""
+    mart = _refresh(spark, "hourly_mart", lambda start, later: _hourly_between(spark, base, start, ts_lit(t2 if later else t1)))
+    return mart.select("metric_hour", "total_content", "approved_count", "rejected_count", "avg_processing_time_ms")
+
+
+def refresh_sla_mart(spark: SparkSession, base: str, t1=SPLIT_AT, t2=AS_OF) -> DataFrame:
+    """SLA mart of the tasks created before ``t1``, as of then, refreshed as of ``t2``."""
+
+    def compute(start: Column, later: bool) -> DataFrame:
+        end = ts_lit(t2 if later else t1)
+        tasks = read_table(spark, base, "review_tasks").where((F.col("created_at") >= start) & (F.col("created_at") < end))
+        return M.sla_performance(M.stage_review_tasks(tasks, read_table(spark, base, "review_verdicts"), end))
+
+    return _refresh(spark, "sla_mart", compute)

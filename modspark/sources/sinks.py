@@ -14,6 +14,21 @@ from pyspark.sql import functions as F
 from modspark.sources.tables import POST_TIEBREAK, first_copy
 
 
+# Tasks that write a mart: many small partitions, which one task would write in turn.
+MART_TASKS = 16
+
+
+def write_mart(df: DataFrame, path: str, hour: str = "metric_hour") -> None:
+    """Write a mart as a new table at ``path``, partitioned by hour, over several tasks."""
+    df.repartition(MART_TASKS, hour).write.mode("errorifexists").partitionBy(hour).parquet(path)
+
+
+def replace_hours(df: DataFrame, path: str, hour: str = "metric_hour") -> None:
+    """Replace the hours of the mart at ``path`` that ``df`` has; files of others stay untouched."""
+    (df.repartition(MART_TASKS, hour).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(hour).parquet(path))
+
+
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as a new table at ``path`` (a folder of this run).
 
@@ -33,12 +48,6 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     w.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df``; others stay untouched."""
-    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(path))
-
-
 def upsert_users(accounts: DataFrame, posts: DataFrame, as_of: Column) -> DataFrame:
     """Merge the authors of content events into the account table."""
     seen = posts.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("id")).distinct() \
@@ -85,9 +94,13 @@ def merge_content(existing: DataFrame, batch: DataFrame) -> DataFrame:
     return kept.unionByName(added)
 
 
-def append_new(existing: DataFrame, batch: DataFrame, key: str = "id") -> DataFrame:
-    """Existing rows plus batch rows whose key is not present yet (idempotent)."""
-    return existing.unionByName(batch.join(existing.select(key), key, "left_anti"))
+def append_new(batch: DataFrame, path: str, key: str = "id") -> None:
+    """Append the rows of ``batch`` whose key the table at ``path`` doesn't have.
+
+    Only the new rows are written, one for each key; the same batch again adds nothing."""
+    existing = batch.sparkSession.read.schema(batch.schema).parquet(path)
+    new = batch.join(existing.select(key), key, "left_anti").dropDuplicates([key])
+    new.select(batch.columns).write.mode("append").parquet(path)
 
 
 def upsert_reputation(reputations: DataFrame, violations: DataFrame) -> DataFrame:
@@ -130,22 +143,12 @@ def chat_storage_rows(messages: DataFrame, decisions: DataFrame) -> DataFrame:
                             F.col("d.decision").alias("decision"), F.col("d.severity").alias("severity")))
 
 
-def refreshed_rows(existing: DataFrame, recomputed: DataFrame, key: str = "metric_hour",
-                   lookback_hours: int = 1) -> DataFrame:
-    """The rows of ``recomputed`` to write: hours from the newest stored hour
-    minus ``lookback_hours`` on (everything when nothing is stored)."""
-    newest = existing.agg(F.max(key)).first()[0]
-    if newest is None:
-        return recomputed
-    return recomputed.where(F.col(key) >= F.lit(newest) - F.expr(f"INTERVAL {lookback_hours} HOURS"))
-
+def refresh_from(existing: DataFrame, hour: str = "metric_hour", lookback_hours: int = 1) -> Column:
+    """The first hour to compute anew: the newest stored one less ``lookback_hours``.
 
-def refresh_mart(existing: DataFrame, recomputed: DataFrame, key: str = "metric_hour",
-                 lookback_hours: int = 1) -> DataFrame:
-    """Refreshed rows replace or add rows; older existing rows stay as they are."""
-    fresh = refreshed_rows(existing, recomputed, key, lookback_hours)
-    old = existing.join(fresh.select(key), key, "left_anti")
-    return old.unionByName(fresh.select(*existing.columns))
+    With nothing stored it lies before all data."""
+    newest = existing.agg(F.date_format(F.max(hour) - F.expr(f"INTERVAL {lookback_hours} HOURS"), "yyyy-MM-dd HH:mm:ss")).first()[0]
+    return F.lit(newest or "0001-01-01 00:00:00").cast("timestamp")
 
 
 def read_back(spark: SparkSession, path: str) -> DataFrame:

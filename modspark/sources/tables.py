@@ -35,15 +35,18 @@ POST_TIEBREAK = ("text_content", "user_id", "content_type", "image_url", "create
 CHAT_TIEBREAK = ("text", "user_id", "channel_id", "sent_at")
 
 
-def _pruned(df: DataFrame, columns, key: str, order_col: str, tiebreak) -> DataFrame:
-    """Keep only ``columns`` (plus what the choice of copy needs) before deduplication.
+def _pruned(df: DataFrame, columns, key: str, order_col: str) -> DataFrame:
+    """Keep only ``columns``, the key and the arrival time before deduplication.
 
     The deduplicating aggregate packs every column into one struct, which
     Catalyst cannot prune afterwards, so jobs name the columns they use.
     """
-    if columns is None:
-        return df
-    return df.select(*dict.fromkeys([key, order_col, *tiebreak, *columns]))
+    return df if columns is None else df.select(*dict.fromkeys([key, order_col, *columns]))
+
+
+def _among(tiebreak, columns) -> tuple:
+    """The tie-breaks that can be seen in ``columns``; rows equal in all of those are interchangeable."""
+    return tuple(c for c in tiebreak if columns is None or c in columns)
 
 
 def first_copy(df: DataFrame, key: str, order_col: str, tiebreak=()) -> DataFrame:
@@ -60,12 +63,15 @@ def first_copy(df: DataFrame, key: str, order_col: str, tiebreak=()) -> DataFram
               .select(key, "_r.*"))
 
 
-def content_events(spark: SparkSession, base: str, columns=None) -> DataFrame:
+def content_events(spark: SparkSession, base: str, columns=None, among: DataFrame | None = None) -> DataFrame:
     """Posts, one row per ``content_id`` (the earliest received copy).
 
-    ``columns`` limits the columns read (all when None)."""
-    posts = _pruned(read_table(spark, base, "posts"), columns, "content_id", "received_at", POST_TIEBREAK)
-    return first_copy(posts, "content_id", "received_at", POST_TIEBREAK)
+    ``columns`` limits the columns read (all when None), ``among`` the posts to
+    those with a ``content_id`` in it, before copies are removed."""
+    posts = _pruned(read_table(spark, base, "posts"), columns, "content_id", "received_at")
+    if among is not None:
+        posts = posts.join(among, "content_id", "left_semi")
+    return first_copy(posts, "content_id", "received_at", _among(POST_TIEBREAK, columns))
 
 
 # Chat columns the moderation jobs use.
@@ -76,5 +82,5 @@ def chat_messages(spark: SparkSession, base: str, columns=None) -> DataFrame:
     """Chat log, one row per ``message_id`` (the earliest ingested copy).
 
     ``columns`` limits the columns read (all when None)."""
-    chat = _pruned(read_table(spark, base, "chat_log"), columns, "message_id", "ingest_ts", CHAT_TIEBREAK)
-    return first_copy(chat, "message_id", "ingest_ts", CHAT_TIEBREAK)
+    chat = _pruned(read_table(spark, base, "chat_log"), columns, "message_id", "ingest_ts")
+    return first_copy(chat, "message_id", "ingest_ts", _among(CHAT_TIEBREAK, columns))

@@ -8,12 +8,14 @@ from pyspark.sql.utils import AnalysisException
 
 
 def file_stream(spark: SparkSession, base: str, table: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` under ``base`` (explicit schema)."""
-    schema = spark.read.parquet(f"{base.rstrip('/')}/{table}*.parquet").schema
-    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream ``<base>/<table>*.parquet``, whether these are files or folders of part files.
+
+    ``max_files`` bounds the files of one micro-batch."""
+    path = f"{base.rstrip('/')}/{table}*.parquet"
+    r = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(base)
+    return r.parquet(path)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

@@ -22,11 +22,10 @@ def moderate_content_stream(spark: SparkSession, base: str, stream: DataFrame, r
     event per content id, moderate against static profiles and image scores,
     treat texts seen in earlier batches as duplicates, and write results,
     model scores, review tasks and new text hashes, each as the batch's
-    partition. Result ids are hashes of the content id, so a redelivered
-    event maps to the same result id.
+    partition. An event redelivered in a later batch is not decided again.
     """
     profiles = common.profiles(spark, base, as_of)
-    by_url = S.image_scores_by_url(content_events(spark, base), read_table(spark, base, "mod_results"),
+    by_url = S.image_scores_by_url(content_events(spark, base, ["image_url", "media_urls"]), read_table(spark, base, "mod_results"),
                                    read_table(spark, base, "image_scans"))
     paths = {k: f"{root}/{k}" for k in ("results", "scores", "tasks", "dead_letters", "hashes")}
 
@@ -35,6 +34,9 @@ def moderate_content_stream(spark: SparkSession, base: str, stream: DataFrame, r
         write_batch(I.dead_letters_of(routed), paths["dead_letters"], batch_id)
         events = I.content_events_of(routed, with_arrival=True).drop("topic", "partition", "offset")
         events = first_copy(events, "content_id", "received_at", POST_TIEBREAK)
+        stored = read_batches(spark, paths["results"])
+        if stored is not None:  # a redelivered event keeps the decision it has
+            events = events.join(stored.where(F.col("batch_id") != batch_id).select("content_id"), "content_id", "left_anti")
         seen = read_batches(spark, paths["hashes"])
         prior = seen.where(F.col("batch_id") != batch_id) if seen is not None else None
         decided = D.moderate_content(events, profiles, by_url, prior_hashes=prior).persist()

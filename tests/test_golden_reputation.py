@@ -51,11 +51,12 @@ def test_sanctions_replay(spark):
             ("v5", "u3", "spam", 1, t)]
     v = spark.createDataFrame(rows, "id string, user_id string, violation_type string, severity int, created_at timestamp")
     out = {r.user_id: r for r in U.apply_sanctions(v).collect()}
-    assert out["u1"].is_muted and not out["u1"].is_banned and out["u1"].risk_level == "restricted"
+    assert out["u1"].is_muted and out["u1"].is_banned is False and out["u1"].risk_level == "restricted"
     assert out["u1"].rate_limit_multiplier == 2.0
     assert out["u1"].muted_until.replace(tzinfo=dt.timezone.utc) == t + dt.timedelta(hours=26)
     assert out["u2"].is_banned and out["u2"].banned_until is None and out["u2"].risk_level == "banned"
-    assert not out["u3"].is_banned and out["u3"].risk_level is None and out["u3"].rate_limit_multiplier == 1.0
+    assert out["u3"].is_banned is False and out["u3"].is_muted is False and out["u2"].is_muted is False
+    assert out["u3"].risk_level is None and out["u3"].rate_limit_multiplier == 1.0
 
 
 def test_met_sla_and_empty_compliance(spark):

@@ -1,7 +1,9 @@
 """Laws and brute-force checks for the jobs whose output is not a plain query."""
 
+import datetime as dt
 import json
 import os
+import random
 import shutil
 import tempfile
 from itertools import combinations
@@ -13,6 +15,7 @@ from modspark.operators import chat as C
 from modspark.operators import sequence as S
 from modspark.operators.similarity import near_duplicate_pairs
 from modspark.plans import sources as SR
+from modspark.sources import ingest as I
 from modspark.sources.tables import chat_messages, content_events, read_table
 
 
@@ -176,29 +179,67 @@ def test_positions_with_several_tie_columns(spark):
         assert r.pos == expected[(r.k, r.t, r.a, r.b)]
 
 
-def test_chat_stream_state_ttl_only_forgets(spark, sf001):
+def _windowed_by_hand(rows):
+    """Decisions of the windowed profile, message by message in order of arrival."""
+    out, users = {}, {}
+    for r in sorted(rows, key=lambda r: (r.ingest_ts, r.message_id)):
+        if r.message_id in out:
+            continue
+        text = r.text or ""
+        u = users.setdefault(r.user_id, {"v": 0.0, "last": None, "texts": [], "minutes": {}})
+        minute = int(r.sent_at // 60)
+        n = u["minutes"][minute] = u["minutes"].get(minute, 0) + 1
+        tenths = 4 * (text.count("http") > 2) + 3 * (bool(text) and sum(c.isupper() for c in text) > 0.7 * len(text)) + 3 * (u["v"] > 1)
+        toxic = min(10, 3 * sum(w in text.lower() for w in ("hate", "stupid", "idiot", "kill")))
+        if u["last"] is not None and r.sent_at > u["last"]:
+            u["v"] = 0.3 / (r.sent_at - u["last"]) + 0.7 * u["v"]
+        u["last"] = r.sent_at
+        repeat = text.lower() in u["texts"][-100:]
+        u["texts"].append(text.lower())
+        rules = [("spam", 2, tenths > 7), ("harassment", 3, toxic > 8), ("spam", 1, repeat)]
+        out[r.message_id] = ("rejected" if tenths > 7 or toxic > 8 or n > 10 else "approved",
+                             max([0] + [s for _, s, on in rules if on]), [x for x, _, on in rules if on], n)
+    return out
+
+
+def test_windowed_stream_across_batches_and_redeliveries(spark, tmp_path):
+    from modspark.streaming.chat import moderate_chat_windowed_stream
+    from modspark.streaming.common import file_stream
+
+    # Chat lines made up for the test: bursts, repeats, shouting, links and late copies.
+    rng = random.Random(4)
+    texts = ["hi", "HELLO THERE", "http http http NOW", "HTTP http http http", "i hate you stupid idiot", None, "ok then", "Hi"]
+    rows = [(f"m{k}", f"u{rng.randrange(3)}", "c", rng.choice(texts), 1000.0 + rng.choice([0.05, 0.3, 4]) * k,
+             dt.datetime(2026, 2, 3) + dt.timedelta(seconds=k)) for k in range(240)]
+    rows += [(*rows[k][:5], rows[k][5] + dt.timedelta(seconds=150)) for k in range(0, 240, 7)]
+    rows.sort(key=lambda r: r[5])
+    schema = "message_id string, user_id string, channel_id string, text string, sent_at double, ingest_ts timestamp"
+    for n, part in enumerate((rows[:90], rows[90:200])):
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(str(tmp_path / f"in/chat_log{n}.parquet"))  # folders of part files
+    run = lambda: moderate_chat_windowed_stream(spark, file_stream(spark, str(tmp_path / "in"), "chat_log", 1), str(tmp_path / "out"), str(tmp_path / "state"))
+    run()
+    spark.createDataFrame(rows[200:], schema).coalesce(1).write.parquet(str(tmp_path / "in/chat_log2.parquet"))
+    found = run().collect()
+    expected = _windowed_by_hand(spark.createDataFrame(rows, schema).collect())
+    assert len(found) == len(expected)
+    assert {r.message_id: (r.decision, r.severity, r.violations, r.count_1m) for r in found} == expected
+
+
+def test_late_chat_message_counts_only_those_before_it(spark, tmp_path):
     from modspark.streaming.chat import moderate_chat_stream
     from modspark.streaming.common import file_stream
 
-    work = tempfile.mkdtemp(prefix="modspark-test-")
-    src = os.path.join(work, "src")
-    os.makedirs(src)
-    rows = read_table(spark, sf001, "chat_log").orderBy("ingest_ts", "message_id").toPandas()
-    rows["ingest_ts"] = rows["ingest_ts"].dt.tz_localize("UTC")
-    half = len(rows) // 2
-    rows.iloc[:half].to_parquet(os.path.join(src, "chat_log-0.parquet"), index=False, coerce_timestamps="us")
-    rows.iloc[half:].to_parquet(os.path.join(src, "chat_log-1.parquet"), index=False, coerce_timestamps="us")
-    whole = moderate_chat_stream(spark, file_stream(spark, src, "chat_log", max_files=1),
-                                 os.path.join(work, "a"), os.path.join(work, "a_ckpt"))
-    bounded = moderate_chat_stream(spark, file_stream(spark, src, "chat_log", max_files=1),
-                                   os.path.join(work, "b"), os.path.join(work, "b_ckpt"), state_ttl_s=60)
-    w = {r.message_id: r.is_repeat_message for r in whole.select("message_id", "is_repeat_message").collect()}
-    b = {r.message_id: r.is_repeat_message for r in bounded.select("message_id", "is_repeat_message").collect()}
-    assert set(w) == set(b) and len(b) == bounded.count()
-    # A TTL can only forget history: every repeat it reports is a repeat without it.
-    assert all(w[m] for m, rep in b.items() if rep)
-    assert sum(b.values()) <= sum(w.values())
-    shutil.rmtree(work)
+    schema = "message_id string, user_id string, channel_id string, text string, sent_at double, ingest_ts timestamp"
+    at = dt.datetime(2026, 2, 3)
+    rows = [(f"m{k:02}", "u", "c", f"text {k}", 5000.0 + k, at + dt.timedelta(seconds=k)) for k in range(12)]
+    late = [("late", "u", "c", "other", 1000.0, at + dt.timedelta(minutes=10)), (*rows[3][:5], at + dt.timedelta(hours=2))]
+    run = lambda: moderate_chat_stream(spark, file_stream(spark, str(tmp_path / "in"), "chat_log"), str(tmp_path / "out"), str(tmp_path / "state"))
+    for n, part in enumerate((rows, late)):
+        spark.createDataFrame(part, schema).write.parquet(str(tmp_path / f"in/chat_log{n}.parquet"))
+        found = {r.message_id: r for r in run().collect()}
+    assert len(found) == run().count() == 13
+    assert (found["late"].user_message_count_1m, found["late"].decision) == (1, "approved")
+    assert found["m11"].user_message_count_1m == 12
 
 
 def test_tumbling_counts_stream_equals_batch(spark, sf001):
@@ -250,3 +291,18 @@ def test_content_stream_covers_every_event_once_across_restart(spark, sf001):
     dead = read_batches(spark, os.path.join(root, "dead_letters"))
     assert dead.count() == SR.dead_letter_records(spark, sf001).count()
     shutil.rmtree(work)
+
+
+def test_malformed_payloads_lists_and_times_are_dead_letters(spark):
+    """Records made up for the test: each but the first two has one fault."""
+    good = {"content_id": "c", "user_id": "u", "content_type": "image"}
+    values = [good, good | {"media_urls": [], "created_at": "2026-02-03T12:30:00Z"}, good | {"media_urls": [None]},
+              good | {"media_urls": ["a", None]}, good | {"created_at": "12:30"}, good | {"created_at": "2026"}]
+    rows = [("ugc-content", 0, k, json.dumps(v)) for k, v in enumerate(values)]
+    envelopes = [7, [1], True, "x", None]
+    rows += [("ugc-envelopes", 0, k, json.dumps(good | {"event_type": "content_submitted", "payload": p})) for k, p in enumerate(envelopes)]
+    records = spark.createDataFrame(rows, "topic string, partition int, offset long, value string").withColumn(
+        "timestamp", F.lit("2026-02-03 00:00:00").cast("timestamp"))
+    accepted = I.content_events_of(I.route_records(records)).select("topic", "offset").collect()
+    # A null payload is absent, so the envelope itself is the event.
+    assert {tuple(r) for r in accepted} == {("ugc-content", 0), ("ugc-content", 1), ("ugc-envelopes", 4)}
