@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +13,8 @@ from modspark.operators import scoring as S
 from modspark.operators import triage as T
 from modspark.plans import common
 from modspark.plans.common import AS_OF
+from modspark.session import fresh_dir
+from modspark.sources.sinks import append_new
 from modspark.sources.tables import content_events, read_table
 
 
@@ -148,9 +151,21 @@ def _moderated(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     return D.moderate_content(content, common.profiles(spark, base, as_of), by_url)
 
 
-def moderate_content_batch(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
-    """Moderate every post end to end; one decision row per content id."""
-    return _moderated(spark, base, as_of).drop("text_content")
+def moderate_content_batch(spark: SparkSession, base: str, as_of=AS_OF, root: str | None = None) -> DataFrame:
+    """Moderate every post end to end; one decision row per content id.
+
+    Results, model scores and review tasks are appended to ``results``,
+    ``scores`` and ``tasks`` under ``root`` (a new folder by default). Posts that
+    have a result there keep it, so a repeated run adds nothing."""
+    root = root or fresh_dir(spark, "moderated")
+    decided = _moderated(spark, base, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    results = decided.drop("text_content")
+    append_new(results, f"{root}/results", "content_id")
+    append_new(decided.where(F.col("ml_scores").isNotNull()).select(F.col("id").alias("moderation_result_id"), "ml_scores.*"),
+               f"{root}/scores", "moderation_result_id")
+    append_new(D.review_tasks_of(decided), f"{root}/tasks", "result_id")
+    decided.unpersist()
+    return spark.read.schema(results.schema).parquet(f"{root}/results")
 
 
 def combine_and_decide(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:

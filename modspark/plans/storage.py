@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modspark.operators import decisions as D
 from modspark.operators import marts as M
 from modspark.operators.reputation import ts_lit
 from modspark.plans.common import AS_OF
@@ -56,6 +57,45 @@ def append_review_tasks(spark: SparkSession, base: str, cutoff=SPLIT_AT) -> Data
                                                                 "is_completed", "created_at")
 
 
+RESULT_SCORES = ("toxicity", "spam_probability", "hate_speech", "harassment", "violence", "adult_content",
+                 "sentiment", "confidence")
+
+
+def _zero(df: DataFrame, column: str) -> Column:
+    """A column with null as 0, in its own type."""
+    return F.coalesce(F.col(column), F.lit(0).cast(df.schema[column].dataType)).alias(column)
+
+
+def store_moderation_results(spark: SparkSession, base: str, cutoff=SPLIT_AT) -> DataFrame:
+    """Stored results with their scores after a batch that overlaps them by a day.
+
+    Results that are new are appended, with a review task for each escalated one.
+    Scores of the whole batch replace stored ones. The same batch again changes
+    nothing."""
+    columns = ["id", "content_id", "decision", "severity", "violations", "combined_risk_score", "processing_time_ms", "created_at"]
+    results = read_table(spark, base, "mod_results").select(columns)
+    scores = (read_table(spark, base, "model_scores").groupBy(F.col("moderation_result_id").alias("id"))
+              .agg(F.max_by(F.struct(*RESULT_SCORES), F.struct("created_at", "id")).alias("s")).select("id", "s.*"))
+    c, root = ts_lit(cutoff), fresh_dir(spark, "moderation_results")
+    before, batch = results.where(F.col("created_at") < c), results.where(F.col("created_at") >= c - F.expr("INTERVAL 1 DAY"))
+    K.write_snapshot(before, f"{root}/results")
+    K.write_snapshot(scores.join(before, "id", "left_semi"), f"{root}/scores")
+
+    new = batch.join(before.select("id"), "id", "left_anti")
+    tasks = D.create_review_tasks(new, content_events(spark, base, ["user_id", "content_type", "text_content", "image_url", "media_urls"]),
+                                  scores.withColumnRenamed("id", "moderation_result_id"))
+    K.append_new(tasks, f"{root}/tasks", "result_id")
+    filled = {"violations": F.coalesce("violations", F.array().cast("array<string>")), "combined_risk_score": _zero(results, "combined_risk_score"),
+              "processing_time_ms": _zero(results, "processing_time_ms")}
+    K.append_new(batch.withColumns(filled).select(columns), f"{root}/results")
+    stored = spark.read.schema(scores.schema).parquet(f"{root}/scores")
+    fresh = scores.join(batch, "id", "left_semi").select("id", *[_zero(scores, s) for s in RESULT_SCORES])
+    K.write_snapshot(stored.join(fresh, "id", "left_anti").unionByName(fresh), f"{root}/merged_scores")
+    merged = spark.read.schema(scores.schema).parquet(f"{root}/merged_scores")
+    return (spark.read.schema(results.schema).parquet(f"{root}/results").join(merged, "id", "left")
+                 .select(*columns[:-1], *RESULT_SCORES, "created_at"))
+
+
 def upsert_reputation(spark: SparkSession, base: str) -> DataFrame:
     """Reputation table after applying violation totals; a new snapshot."""
     out = K.upsert_reputation(read_table(spark, base, "reputations"), read_table(spark, base, "violations_log"))

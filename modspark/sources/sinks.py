@@ -97,7 +97,9 @@ def merge_content(existing: DataFrame, batch: DataFrame) -> DataFrame:
 def append_new(batch: DataFrame, path: str, key: str = "id") -> None:
     """Append the rows of ``batch`` whose key the table at ``path`` doesn't have.
 
-    Only the new rows are written, one for each key; the same batch again adds nothing."""
+    Only the new rows are written, one for each key; the same batch again adds
+    nothing. The table is created if need be."""
+    batch.sparkSession.createDataFrame([], batch.schema).write.mode("append").parquet(path)
     existing = batch.sparkSession.read.schema(batch.schema).parquet(path)
     new = batch.join(existing.select(key), key, "left_anti").dropDuplicates([key])
     new.select(batch.columns).write.mode("append").parquet(path)
