@@ -26,7 +26,8 @@ from modspark.llm.storage import stored
 from modspark.llm.words import VISIBLE, Words, mixed, text_bytes
 
 SHINGLE = 5
-BUCKET_BITS = 16  # of the table that counts shingles by hash
+BUCKET_BITS = 20  # of the table that counts shingles by hash
+PARTS = 64  # of that table, summed apart
 BANDS, ROWS = 3, 3  # groups of minimum hashes
 ID_BITS = 23  # of the bitmap that names documents to read again
 BLOCK = 2048  # members of a group that are compared in one task
@@ -73,12 +74,12 @@ def _signed(keys: np.ndarray) -> np.ndarray:
 
 
 HEAD = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()), ("bands", pa.list_(pa.int64())),
-                  ("signature", pa.binary()), ("bucket", pa.int32()), ("times", pa.int64())])
+                  ("signature", pa.binary()), ("part", pa.int32()), ("times", pa.binary())])
 
 
 def _heads(batches):
-    """A row for each document; at the end of the task, one for each bucket of shingles it saw."""
-    times = np.zeros(1 << BUCKET_BITS, np.int64)
+    """A row for each document; at the end of the task, its counts of shingles by bucket in some rows."""
+    times = np.zeros(1 << BUCKET_BITS, np.uint32)
     for ids, sets in _sets(batches):
         rows = []
         for doc_id, own in zip(ids, sets, strict=True):
@@ -91,9 +92,21 @@ def _heads(batches):
             digest = np.array([own.sum(), np.bitwise_xor.reduce(mixed(own))], np.uint64)
             rows.append((doc_id, len(own), digest.tobytes(), bands, bitmap(own).tobytes(), None, None))
         yield _batch(HEAD, rows)
-    seen = np.flatnonzero(times)
-    none = [pa.nulls(len(seen), f.type) for f in list(HEAD)[:5]]
-    yield pa.RecordBatch.from_arrays([*none, pa.array(seen, pa.int32()), pa.array(times[seen])], schema=HEAD)
+    yield _batch(HEAD, [(None, None, None, None, None, k, part.tobytes()) for k, part in enumerate(np.split(times, PARTS))])
+
+
+def _frequent(found: DataFrame) -> np.ndarray:
+    """Marks the buckets with clearly more shingles than chance puts there."""
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_buffer(), np.uint32).astype(np.uint64) for x in table.column("times"))
+        return pa.table({"part": table.column("part")[:1], "times": pa.array([total.tobytes()], pa.binary())})
+
+    sums = found.where("part is not null").select("part", "times").groupBy("part").applyInArrow(add, "part int, times binary").collect()
+    if not sums:
+        return np.zeros(1 << BUCKET_BITS, bool)
+    times = np.concatenate([np.frombuffer(r.times, np.uint64) for r in sorted(sums, key=lambda r: r.part)])
+    return times > times.mean() + 6 * times.mean() ** 0.5 + 10
 
 
 def _slot(column: str):
@@ -161,19 +174,25 @@ def _neighbours(heads: DataFrame) -> DataFrame:
     return bands.join(first, ["band", "key"]).where("doc_id > a").select("a", F.col("doc_id").alias("b")).distinct()
 
 
+def _shared_at_least(n):
+    """How many shingles the prefixes of similar documents of ``n`` shingles or more have in common."""
+    return n // 32 + 1
+
+
 def _prefixes(docs: DataFrame, representatives: DataFrame, common: np.ndarray) -> DataFrame:
-    """(shingle, doc_id): the shingles of which every similar document must share one.
+    """(shingle, doc_id): the first shingles of each document, a fifth and a few more.
 
+    Of the prefixes, similar documents share as many as those few at least.
     ``common`` marks the buckets of frequent shingles, which come last."""
     kind = pa.schema([("shingle", pa.int64()), ("doc_id", pa.int64())])
 
     def convert(ids, sets):
         keys, sizes = [np.zeros(0, np.uint64)], []
         for own in sets:
-            n = len(own) - -(-4 * len(own) // 5) + 1 if len(own) else 0
+            n = len(own) - -(-4 * len(own) // 5) + _shared_at_least(len(own)) if len(own) else 0
             late = common[own >> np.uint64(64 - BUCKET_BITS)]
             keys.append(own[np.argsort(late, kind="stable")[:n]] if late[:n].any() else own[:n])
-            sizes.append(n)
+            sizes.append(len(keys[-1]))
         yield pa.RecordBatch.from_arrays([pa.array(_signed(np.concatenate(keys))), pa.array(np.repeat(np.array(ids, np.int64), sizes))], schema=kind)
 
     return _read_again(docs, representatives, convert, "shingle long, doc_id long")
@@ -181,10 +200,11 @@ def _prefixes(docs: DataFrame, representatives: DataFrame, common: np.ndarray) -
 
 def _groups(prefixes: DataFrame, heads: DataFrame, components: DataFrame) -> DataFrame:
     """The documents of every shingle that lies in more than one component, with their signatures."""
+    prefixes = prefixes.repartition("shingle")  # one shuffle serves the counts and the join
     shared = prefixes.groupBy("shingle").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("shingle")
     known = heads.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", "signature", F.coalesce("component", "doc_id").alias("component"))
-    members = stored(prefixes.join(shared, "shingle", "left_semi").join(known.select("doc_id", "component"), "doc_id"), "shared-shingles")
+    members = stored(prefixes.join(shared.hint("shuffle_hash"), "shingle").join(known.select("doc_id", "component"), "doc_id"), "shared-shingles")
     open_groups = (members.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
                           .where("low < high").select("shingle", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks")))
     # A large group is cut into blocks, and every two blocks meet in a task of their own.
@@ -196,7 +216,7 @@ def _groups(prefixes: DataFrame, heads: DataFrame, components: DataFrame) -> Dat
 
 
 def _search(groups: DataFrame) -> DataFrame:
-    """Pairs that the signature trees of the groups can't rule out."""
+    """Pairs that the signature trees can't rule out in as many groups as similar documents share."""
 
     def search(batches):
         rest = None
@@ -216,12 +236,14 @@ def _search(groups: DataFrame) -> DataFrame:
         ids, size, component = (table.column(n).to_numpy() for n in ("doc_id", "n_shingles", "component"))
         bits = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint64).reshape(-1, WORDS)
         for a, b in candidates(group, size, bits, component):
-            found = np.unique(np.stack([np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b])]), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
+            least = _shared_at_least(np.minimum(size[a], size[b]))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b]), least)],
+                                             names=["a", "b", "least"])
 
-    return (groups.select("shingle", "i", "j", "doc_id", "n_shingles", "component", "signature")
+    found = (groups.select("shingle", "i", "j", "doc_id", "n_shingles", "component", "signature")
                   .repartition("shingle", "i", "j").sortWithinPartitions("shingle", "i", "j", "n_shingles")
-                  .mapInArrow(search, "a long, b long").distinct())
+                  .mapInArrow(search, "a long, b long, least long"))
+    return (found.groupBy("a", "b", "least").agg(F.count("*").alias("n")).where("n >= least").select("a", "b"))
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -231,20 +253,17 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     words, or null, has no shingles and no links. Ids must be distinct; other
     columns are ignored."""
     found = stored(docs.select("doc_id", "text").mapInArrow(_heads, "doc_id long, n_shingles long, digest binary, bands array<long>, "
-                                                            "signature binary, bucket int, times long"), "shingle-heads")
-    heads = found.where("doc_id is not null").drop("bucket", "times")
-    counts = found.where("bucket is not null").groupBy("bucket").agg(F.sum("times").alias("times"))
-    mean = (counts.agg(F.sum("times")).first()[0] or 0) / (1 << BUCKET_BITS)
-    common = np.zeros(1 << BUCKET_BITS, bool)
-    common[[r.bucket for r in counts.where(F.col("times") > mean + 6 * mean**0.5 + 20).select("bucket").collect()]] = True
+                                                            "signature binary, part int, times binary"), "shingle-heads")
+    heads = found.where("doc_id is not null").drop("part", "times")
+    common = _frequent(found)
 
     # Of equal sets one stands for all.
     equal = heads.where("n_shingles > 0").groupBy("digest").agg(F.min_by(F.struct("doc_id", "n_shingles", "bands", "signature"), "doc_id").alias("x"))
     single = stored(equal.select("digest", "x.*"), "distinct-sets")
     near = _linked(docs, _neighbours(single))
     components = connected_components(near)
-    prefixes = stored(_prefixes(docs, single, common), "prefixes")
-    links = near.unionByName(_linked(docs, stored(_search(_groups(prefixes, single, components)), "candidates")))
+    groups = _groups(stored(_prefixes(docs, single, common), "prefixes"), single, components)
+    links = near.unionByName(_linked(docs, stored(_search(groups), "candidates")))
 
     classes = single.select("digest", "doc_id").join(connected_components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left")
     classes = classes.select("digest", F.coalesce("component", "doc_id").alias("component_id"))
