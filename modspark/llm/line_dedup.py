@@ -33,7 +33,8 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _shingles(words: Column) -> Column:
     """Distinct hashes of every five words in a row, or of a shorter line as a whole."""
-    several = F.transform(F.sequence(F.lit(1), F.size(words) - SHINGLE + 1), lambda i: F.xxhash64(F.slice(words, i, SHINGLE)))
+    # Words are taken one by one: slice() would copy the whole line for each shingle.
+    several = F.transform(F.sequence(F.lit(0), F.size(words) - SHINGLE), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE)]))
     return F.array_distinct(F.when(F.size(words) >= SHINGLE, several).otherwise(F.array(F.xxhash64(words))))
 
 
