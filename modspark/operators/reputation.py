@@ -172,7 +172,7 @@ def apply_sanctions(violations: DataFrame) -> DataFrame:
     outcome is a set of order-aware aggregates (``max_by`` on (time, id)).
     """
     v = violations.withColumn("_t", F.unix_micros("created_at"))
-    counts = S.trailing_counts(v, "user_id", "_t", "id", {"_n": 30 * 86400}, bucket_factor=4)
+    counts = S.trailing_counts(v, "user_id", "_t", "id", {"_n": 30 * 86400}, cell_us=3600 * S.US, group_us=30 * 86400 * S.US)
     # Every violation in (t - 30 days, t] counts, including ones at the same instant.
     same_instant = (v.groupBy("user_id", "_t").agg(F.count(F.lit(1)).alias("_same")))
     ranked = (counts

@@ -8,8 +8,8 @@ per-user sequence computation here is split into bounded pieces:
   plus the row counts of the key's earlier buckets (a small aggregate);
 * "the k-th previous row" is an equi-join on (key, position - k), whose keys
   are unique and therefore hash-partition evenly however hot the key is;
-* trailing time-range counts run inside (key, bucket) partitions that carry a
-  halo copy of the last ``span`` of the previous bucket;
+* trailing time-range counts are differences of positions, read off by probes at
+  the start of each range; positions add up over seconds and hours;
 * running sums use the same two-level scan as positions.
 
 Times are integer microseconds so that "exactly 60 s older" is exact.
@@ -86,28 +86,36 @@ def lag_by_position(df: DataFrame, key: str, pos: str, k: int, cols: dict[str, s
     return joined.drop("_k", "_p", "_tp")
 
 
-def trailing_counts(df: DataFrame, key: str, time_us: str, tie: str,
-                    spans_s: dict[str, int], id_col: str | None = None,
-                    bucket_factor: int = 12) -> DataFrame:
+def trailing_counts(df: DataFrame, key: str, time_us: str, tie: str, spans_s: dict[str, int],
+                    cell_us: int = US, group_us: int = 3600 * US) -> DataFrame:
     """Counts of the key's rows in (t - span, t] that come at or before this row.
 
-    Adds one column per entry of ``spans_s`` to ``df``. Each count is (position
-    in the (key, bucket) partition, halo included) minus (rows of that partition
-    with time <= t - span); the halo is a copy of the previous bucket's last
-    ``max(span)`` of rows, so every row that can count is present. Buckets are
-    ``bucket_factor`` horizons long, which bounds both the partition size and
-    the halo overhead (1 / ``bucket_factor``).
+    Adds one column per entry of ``spans_s`` to ``df``; ``tie`` orders rows of
+    equal time and is unique within a key. A count is the row's position less the
+    number of rows up to t - span, which a probe placed there reads off. Rows and
+    probes are numbered within cells of ``cell_us``; cells add up within groups of
+    ``group_us`` and groups within the key. So no task holds more of a key than
+    one cell's rows or one group's cells, however fast the key floods.
     """
-    horizon = max(spans_s.values()) * US
-    bucket = bucket_factor * horizon
-    base = (df.withColumn("_b", F.floor(F.col(time_us) / F.lit(bucket)))
-              .withColumn("_halo", F.lit(False)))
-    halo = (base.where(F.col(time_us) >= (F.col("_b") + 1) * F.lit(bucket) - F.lit(horizon))
-                .withColumn("_b", F.col("_b") + 1).withColumn("_halo", F.lit(True)))
-    u = base.unionByName(halo)
-    part = Window.partitionBy(key, "_b")
-    u = u.withColumn("_pos", F.row_number().over(part.orderBy(time_us, tie)))
+    def side(name: str | None, span: int) -> DataFrame:
+        return df.select(F.col(key).alias("_k"), F.col(tie).alias("_id"), (F.col(time_us) - span * US).alias("_at"),
+                         F.lit(name).cast("string").alias("_name"), F.lit(int(name is None)).alias("_one"))
+
+    u = side(None, 0)
     for name, span in spans_s.items():
-        older = part.orderBy(time_us).rangeBetween(Window.unboundedPreceding, -span * US)
-        u = u.withColumn(name, (F.col("_pos") - F.count(F.lit(1)).over(older)).cast("long"))
-    return u.where(~F.col("_halo")).drop("_b", "_halo", "_pos")
+        u = u.unionByName(side(name, span))
+    u = u.withColumns({"_group": F.floor(F.col("_at") / group_us), "_cell": F.floor(F.col("_at") / cell_us)})
+    before = lambda *keys: Window.partitionBy(*keys[:-1]).orderBy(keys[-1]).rowsBetween(Window.unboundedPreceding, -1)
+    cells = u.groupBy("_k", "_group", "_cell").agg(F.sum("_one").alias("_n"))
+    groups = cells.groupBy("_k", "_group").agg(F.sum("_n").alias("_n")).select(
+        "_k", "_group", F.coalesce(F.sum("_n").over(before("_k", "_group")), F.lit(0)).alias("_groups"))
+    cells = cells.select("_k", "_group", "_cell", F.coalesce(F.sum("_n").over(before("_k", "_group", "_cell")), F.lit(0)).alias("_cells"))
+    # A probe comes after all rows of its own instant.
+    inside = (Window.partitionBy("_k", "_cell").orderBy("_at", F.desc("_one"), "_id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    upto = (u.withColumn("_in", F.sum("_one").over(inside)).join(cells, ["_k", "_group", "_cell"]).join(groups, ["_k", "_group"])
+             .withColumn("_upto", F.col("_in") + F.col("_cells") + F.col("_groups")))
+    position = F.max(F.when(F.col("_name").isNull(), F.col("_upto")))
+    counts = upto.groupBy("_k", "_id").agg(
+        *[(position - F.max(F.when(F.col("_name") == name, F.col("_upto")))).cast("long").alias(name) for name in spans_s])
+    return df.join(counts, (F.col(key) == F.col("_k")) & (F.col(tie) == F.col("_id"))).drop("_k", "_id")

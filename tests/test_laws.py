@@ -106,8 +106,8 @@ def test_similar_sets_recall_on_made_up_variants(spark):
 
 def test_trailing_counts_do_not_depend_on_bucket_size(spark, sf001):
     df = C.prepare(chat_messages(spark, sf001))
-    a = S.trailing_counts(df, "user_id", "t_us", "message_id", {"c": 60}, bucket_factor=12)
-    b = S.trailing_counts(df, "user_id", "t_us", "message_id", {"c": 60}, bucket_factor=2)
+    a = S.trailing_counts(df, "user_id", "t_us", "message_id", {"c": 60})
+    b = S.trailing_counts(df, "user_id", "t_us", "message_id", {"c": 60}, cell_us=7 * S.US, group_us=70 * S.US)
     cols = ["message_id", "c"]
     assert a.select(cols).exceptAll(b.select(cols)).count() == 0
     p1 = S.add_positions(df, "user_id", "t_us", "message_id", bucket_us=60 * S.US).select("message_id", "pos")
@@ -306,3 +306,14 @@ def test_malformed_payloads_lists_and_times_are_dead_letters(spark):
     accepted = I.content_events_of(I.route_records(records)).select("topic", "offset").collect()
     # A null payload is absent, so the envelope itself is the event.
     assert {tuple(r) for r in accepted} == {("ugc-content", 0), ("ugc-content", 1), ("ugc-envelopes", 4)}
+
+
+def test_trailing_counts_of_one_user_who_floods_an_hour(spark):
+    rng = random.Random(9)
+    times = sorted(rng.randrange(0, 3600 * 4) * 250_000 for _ in range(3000))
+    rows = [("flood", t, f"{k:05}") for k, t in enumerate(times)] + [("calm", 5, "a"), ("calm", 60 * S.US + 5, "b"), ("calm", 61 * S.US, "c")]
+    df = spark.createDataFrame(rows, "u string, t long, id string")
+    found = {(r.u, r.id): (r.one, r.five) for r in S.trailing_counts(df, "u", "t", "id", {"one": 60, "five": 300}).collect()}
+    count = lambda k, span: sum(times[k] - span * S.US < t for t in times[:k + 1])
+    assert found == {("flood", f"{k:05}"): (count(k, 60), count(k, 300)) for k in range(len(times))} | {
+        ("calm", "a"): (1, 1), ("calm", "b"): (1, 2), ("calm", "c"): (2, 3)}
