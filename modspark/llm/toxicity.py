@@ -110,17 +110,21 @@ def _descend(rows: pd.DataFrame, steps: int, least: int = 10, penalty: float = 4
     Weights are never negative: words can make a sentence toxic, none excuses it.
     With the penalty, words that a few documents happen to share stay at 0.
     Features of fewer than ``least`` sentences are left out."""
-    whole = rows.groupby("doc_id", sort=False).features.agg(b"".join)
+    whole = rows.groupby("doc_id", sort=False).features.agg(lambda parts: hash(b"".join(parts)))
     rows = rows[rows.doc_id.isin(whole.drop_duplicates().index)]  # copies would count as evidence again
     doc = pd.factorize(rows.doc_id)[0]
     label = rows.toxic.to_numpy()[np.unique(doc, return_index=True)[1]]
     features = np.frombuffer(b"".join(rows.features), "<i4")
-    sentence = np.repeat(np.arange(len(rows)), rows.features.str.len().to_numpy() // 4)
+    sentence = np.repeat(np.arange(len(rows), dtype=np.int32), rows.features.str.len().to_numpy() // 4)
     known, counts = np.unique(features, return_counts=True)
     known = known[counts >= least]
-    at = np.minimum(np.searchsorted(known, features), len(known) - 1) if len(known) else np.zeros(0, int)
-    common = known[at] == features if len(known) else np.zeros(len(features), bool)
-    features, sentence = at[common] if len(known) else at, sentence[common]
+    kept = [(np.zeros(0, np.int32), np.zeros(0, np.int32))]
+    for at in range(0, len(features) if len(known) else 0, 1 << 20):  # most features go; parts keep memory low
+        own = features[at:at + (1 << 20)]
+        place = np.minimum(np.searchsorted(known, own), len(known) - 1).astype(np.int32)
+        common = known[place] == own
+        kept.append((place[common], sentence[at:at + (1 << 20)][common]))
+    features, sentence = map(np.concatenate, zip(*kept, strict=True))
     w, first, second = np.zeros((3, len(known)))
     for step in range(1, steps + 1):
         z = np.bincount(sentence, w[features], len(rows)) + BIAS
