@@ -23,12 +23,11 @@ def _place() -> Column:
     return F.struct("doc_id", "line")
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, line, words) of all lines that have words; case and spacing don't count."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
+def _with_words(lines: DataFrame, *keys: str) -> DataFrame:
+    """(keys, words) of the lines (raw) that have words; case and spacing don't count."""
     words = F.split(F.trim(F.regexp_replace(F.lower("raw"), r"[\t\x0B\f\r ]+", " ")), " ")
     # Out of a generator the words are computed once; a plain column would be copied into every use.
-    return lines.select("doc_id", "line", F.explode(F.array(words)).alias("words")).where("words[0] != ''")
+    return lines.select(*keys, F.explode(F.array(words)).alias("words")).where("words[0] != ''")
 
 
 def _shingles(words: Column) -> Column:
@@ -60,10 +59,13 @@ def _prefixes(lines: DataFrame, frequencies: bytes) -> DataFrame:
     return lines.select("key", n.alias("n"), F.posexplode(first).alias("position", "shingle"))
 
 
-def _verified(lines: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (later, earlier) of keys whose shingles have a Jaccard similarity of 0.8."""
-    wanted = pairs.select(F.explode(F.array("later", "earlier")).alias("key")).distinct()
-    sets = stored(lines.join(wanted, "key", "left_semi").groupBy("key").agg(F.first("shingles").alias("shingles")), "line-shingles")
+def _verified(docs: DataFrame, first: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (later, earlier) of keys whose shingles have a Jaccard similarity of 0.8.
+
+    Each line is read again where it occurs first."""
+    wanted = pairs.select(F.explode(F.array("later", "earlier")).alias("key")).distinct().join(first, "key").select("key", "place.*")
+    again = docs.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id").select("key", F.get(F.split("text", "\n"), F.col("line")).alias("raw"))
+    sets = stored(_with_words(again, "key").select("key", _shingles(F.col("words")).alias("shingles")), "line-shingles")
     both = (pairs.join(sets.select(F.col("key").alias("later"), F.col("shingles").alias("x")), "later")
                  .join(sets.select(F.col("key").alias("earlier"), F.col("shingles").alias("y")), "earlier"))
     common = F.size(F.array_intersect("x", "y"))
@@ -75,7 +77,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     Lines count from 0. Blank lines never repeat; lines of fewer than five words
     repeat only equal ones. Ids must be distinct."""
-    lines = _lines(docs).select("doc_id", "line", F.xxhash64("words").alias("key"), _shingles(F.col("words")).alias("shingles"))
+    raw = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
+    lines = _with_words(raw, "doc_id", "line").select("doc_id", "line", F.xxhash64("words").alias("key"), _shingles(F.col("words")).alias("shingles"))
     places = stored(lines.select("doc_id", "line", "key"), "line-places")
     first = stored(places.groupBy("key").agg(F.min(_place()).alias("place")), "first-lines")
     prefixes = stored(_prefixes(lines, _frequencies(lines)).groupBy("shingle", "key").agg(F.first("position").alias("position"), F.first("n").alias("n")), "line-prefixes")
@@ -89,13 +92,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     near = (members.join(heads, "shingle").where(F.col("place") > F.col("head.place"))
                    .where(fits({"n": F.col("n"), "position": F.col("position")}, {"n": F.col("head.n"), "position": F.col("head.position")}))
                    .select(F.col("key").alias("later"), F.col("head.key").alias("earlier")).distinct())
-    settled = _verified(lines, stored(near, "line-candidates"))
+    settled = _verified(docs, first, stored(near, "line-candidates"))
     left = members.join(settled.select(F.col("later").alias("key")).distinct(), "key", "left_anti")
     x, y = left.alias("x"), members.alias("y")
     side = lambda t: {c: F.col(f"{t}.{c}") for c in ("n", "position")}
     rest = (x.join(y, F.col("x.shingle") == F.col("y.shingle")).where("x.place > y.place").where(fits(side("x"), side("y")))
              .select(F.col("x.key").alias("later"), F.col("y.key").alias("earlier")).distinct())
-    similar = settled.unionByName(_verified(lines, stored(rest.join(near, ["later", "earlier"], "left_anti"), "line-candidates")))
+    similar = settled.unionByName(_verified(docs, first, stored(rest.join(near, ["later", "earlier"], "left_anti"), "line-candidates")))
 
     repeated = similar.select(F.col("later").alias("key")).distinct().withColumn("similar", F.lit(True))
     return (places.join(first, "key").join(repeated, "key", "left")

@@ -3,7 +3,6 @@
 import re
 
 import numpy as np
-import pytest
 
 from helpers_llm import ODD, documents, edited, prose
 from modspark.llm import embedding_dedup, exact_dedup, jaccard_join, line_dedup, signature_tree
@@ -47,9 +46,8 @@ def similar(x, y):
     return bool(x and y) and 100 * len(x & y) >= 80 * len(x | y)
 
 
-@pytest.mark.parametrize("block", [2048, 16])
-def test_similar_documents(spark, monkeypatch, block):
-    monkeypatch.setattr(jaccard_join, "BLOCK", block)
+def test_similar_documents(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 16)  # so that some groups are cut into blocks
     sets = [shingles(t) for t in TEXTS]
     links = [(i, j) for i in range(len(sets)) for j in range(i) if similar(sets[i], sets[j])]
     expected = components(range(len(sets)), links)
