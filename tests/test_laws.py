@@ -317,3 +317,44 @@ def test_trailing_counts_of_one_user_who_floods_an_hour(spark):
     count = lambda k, span: sum(times[k] - span * S.US < t for t in times[:k + 1])
     assert found == {("flood", f"{k:05}"): (count(k, 60), count(k, 300)) for k in range(len(times))} | {
         ("calm", "a"): (1, 1), ("calm", "b"): (1, 2), ("calm", "c"): (2, 3)}
+
+
+def test_short_posts_with_a_repeated_word_are_compared(spark):
+    df = spark.createDataFrame([("a", "buy buy my cheap watches"), ("b", "Buy buy my cheap watches"), ("c", "buy my cheap watches")],
+                               "content_id string, text_content string")
+    found = near_duplicate_pairs(df).collect()
+    assert [(r.content_a, r.content_b, r.similarity) for r in found] == [("a", "b", 1.0)]
+
+
+def test_a_link_inside_a_link_is_seen(spark):
+    from modspark.operators.triage import flag_blocked_domains
+
+    texts = ["see http://a?u=http://spam-domain.net", "https://www.Example.org/x http://b.org", None]
+    rows = flag_blocked_domains(spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, text_content string")).orderBy("k").collect()
+    assert [r.hosts for r in rows] == [["a?u=http:", "spam-domain.net"], ["example.org", "b.org"], []]
+    assert [r.is_blocked for r in rows] == [True, False, False]
+
+
+def test_whole_second_waits_are_not_cut_short(spark, tmp_path):
+    from modspark.plans.reports import sla_metrics
+
+    # Waits that lose a second when they pass through minutes as a double.
+    waits = [s for s in range(1, 20_000) if int(s / 60 * 60) < s][:5]
+    start = dt.datetime(2026, 3, 1)
+    rows = [(f"t{k}", k + 1, start + dt.timedelta(days=1), start, start + dt.timedelta(seconds=s)) for k, s in enumerate(waits)]
+    spark.createDataFrame(rows, "id string, priority int, sla_deadline timestamp, created_at timestamp, completed_at timestamp").write.parquet(
+        str(tmp_path / "review_tasks.parquet"))
+    found = {r.priority: (r.avg_wait_seconds, r.max_wait_seconds) for r in sla_metrics(spark, str(tmp_path)).where("period = 'hour'").collect()}
+    assert waits and found == {k + 1: (s, s) for k, s in enumerate(waits)}
+
+
+def test_refreshed_mart_keeps_older_hours_and_may_start_empty(spark, data_root):
+    from modspark.plans.marts import hourly
+    from modspark.plans.storage import refresh_hourly_mart
+
+    base = os.path.join(data_root, "sf0.001")
+    start, middle, end = (dt.datetime(2026, *x, tzinfo=dt.timezone.utc) for x in ((1, 1), (2, 15), (3, 2)))
+    cols = ["metric_hour", "total_content", "approved_count", "rejected_count"]
+    whole = {tuple(r) for r in hourly(spark, base).where("metric_hour < '2026-03-02'").select(cols).collect()}
+    assert {tuple(r) for r in refresh_hourly_mart(spark, base, start, end).select(cols).collect()} == whole
+    assert {tuple(r) for r in refresh_hourly_mart(spark, base, middle, end).select(cols).collect()} == whole
