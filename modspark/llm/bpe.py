@@ -29,7 +29,7 @@ END = 1 << 40  # a rank above all others
 class BpeTransducer:
     """Encodes pieces of bytes by the ranks of their merges."""
 
-    def __init__(self, ranks: dict[bytes, int], max_moves: int = 400_000):
+    def __init__(self, ranks: dict[bytes, int], max_moves: int = 200_000):
         self.ranks, self.max_moves = ranks, max_moves
         self.tokens = {rank: token for token, rank in ranks.items()} | {NONE: b""}
         self.children: dict[int, int] = {}
