@@ -22,8 +22,10 @@ LETTERS = byte_set((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 SENTENCE_END = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
 # Words count as a whole and by their first bytes, which endings leave alone.
 HEADS = (4, 5, 6)
-# Log odds of a sentence without any telling word: so low that thousands of them don't add up.
-BIAS = -10.0
+BIAS = -10.0  # log odds of a sentence without any telling word
+# Sentences of lower log odds (a chance under 1 in 20) don't count in a document's
+# score: common words have small weights, which would add up over a book.
+LEAST = -3.0
 STEP = 1000  # texts scored at once
 
 
@@ -74,8 +76,11 @@ class _Sentences:
 
 
 def noisy_or(log_odds: np.ndarray, doc: np.ndarray, n: int) -> np.ndarray:
-    """The chance that at least one of a document's sentences is toxic."""
-    return -np.expm1(-np.bincount(doc, np.logaddexp(0, log_odds), n))
+    """The chance that at least one of a document's telling sentences is toxic.
+
+    The others add exactly 0, so length alone never makes a document toxic."""
+    telling = log_odds >= LEAST
+    return -np.expm1(-np.bincount(doc[telling], np.logaddexp(0, log_odds[telling]), n))
 
 
 def fit(docs: DataFrame, labels: DataFrame, per_label: int = 3000, steps: int = 80) -> ToxicityModel:

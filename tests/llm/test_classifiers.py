@@ -18,13 +18,15 @@ def test_toxicity_is_learned_from_documents_and_found_in_sentences(spark):
             sentences[k % 6] += f" you {INSULTS[k % len(INSULTS) if k % 2 else 0]} you"
         texts.append(". ".join(sentences))
         labels.append((k, int(k % 3 == 0)))
-    docs = documents(spark, [*texts, *ODD])
+    book = ". ".join(prose(k, 12) for k in range(20000))
+    docs = documents(spark, [*texts, *ODD, book])
     model = toxicity.fit(docs, spark.createDataFrame([*[x for x in labels if x[0] < 160], (3, None), (5000, 1)], "doc_id long, toxic int"))
     rows = {r.doc_id: r for r in toxicity.score_documents(docs, model).collect()}
     held_out = [(rows[k].score >= 0.3) == bool(y) for k, y in labels if k >= 160]
     assert sum(held_out) >= 0.95 * len(held_out)
-    assert all(0 <= r.score <= 1 for r in rows.values()) and len(rows) == len(texts) + len(ODD)
+    assert all(0 <= r.score <= 1 for r in rows.values()) and len(rows) == len(texts) + len(ODD) + 1
     assert all(rows[len(texts) + k].score < 0.3 for k in range(len(ODD)))
+    assert rows[len(texts) + len(ODD)].score == 0  # however long
     assert any(w in rows[162].offending[0] for w in INSULTS) and len(rows[162].offending) == 1
     kept = toxicity.drop_toxic(docs, model)
     assert kept.columns == docs.columns
