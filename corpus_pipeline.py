@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
 Five stages, each over all documents that the one before kept: drop toxic
-documents, drop those in no known language, keep one of each group of equal
-texts, keep one of each group of similar texts, and pack what is left.
+documents, drop those without a letter or in an undetermined language, keep one
+of each group of equal texts, keep one of each group of similar texts, and pack
+what is left.
 """
 
 from __future__ import annotations
@@ -30,7 +31,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a letter at least, whose language can thus be told."""
+    """Documents with a letter, except those most like documents labelled ``und``.
+
+    Without any value in ``lang``, all documents with a letter stay."""
     return language_id.drop_unknown(docs, language_id.fit(docs))
 
 

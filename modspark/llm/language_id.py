@@ -92,11 +92,14 @@ def _log_likelihood(data: np.ndarray, model: LanguageModel) -> np.ndarray:
     return total
 
 
+def _lettered(column: pa.Array) -> pa.Array:
+    return pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False)
+
+
 def _predict(column: pa.Array, model: LanguageModel) -> tuple[list[str], list[float]]:
     data, bounds = text_bytes(column)
-    lettered = pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False).to_pylist()
     names, scores = [], []
-    for a, b, known in zip(bounds[:-1], bounds[1:], lettered, strict=True):
+    for a, b, known in zip(bounds[:-1], bounds[1:], _lettered(column).to_pylist(), strict=True):
         if not known or not model.languages:
             names.append(UNKNOWN)
             scores.append(0.0)
@@ -125,11 +128,15 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def drop_unknown(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs`` whose text is in a language, with all columns."""
+    """The rows of ``docs`` whose text is in a language, with all columns.
+
+    Dropped are texts that are null or have no letter, and those that are most like
+    texts labelled ``und``. A model that knows no language drops only the former."""
     text = docs.columns.index("text")
 
     def keep(batches):
         for batch in batches:
-            yield batch.filter(pa.array([n != UNKNOWN for n in _predict(batch.column(text), model)[0]], pa.bool_()))
+            column = batch.column(text)
+            yield batch.filter(pa.array([n != UNKNOWN for n in _predict(column, model)[0]], pa.bool_()) if model.languages else _lettered(column))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -4,6 +4,7 @@ import re
 import zlib
 
 from helpers_llm import ODD, documents, prose
+import corpus_pipeline
 from modspark.llm import language_id, toxicity, url_filter
 
 # Stand-ins for insults, made up for the test.
@@ -56,6 +57,12 @@ def test_languages(spark):
     assert language_id.identify(docs, language_id.fit(docs.where("false"))).where("lang_pred = 'und'").count() == len(rows) + 2
 
 
+def test_documents_without_language_labels_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 ?", None), (3, None, None), (4, "\u4e2d", None)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 4}
+
+
 RULES = [url_filter.Rule("allow", "com"), url_filter.Rule("block", "example.com", "/en/"), url_filter.Rule("allow", "www.example.com", "/en/"),
          url_filter.Rule("block", "net", "/es/"), url_filter.Rule("block", "a-host-with-a-very-long-name-that-needs-more-than-one-word.org", "/x/y/")]
 URLS = [None, "", "no scheme.com/", "http://Example.COM/en/1", "http://www.example.com/en/1?x=/es/", "https://notexample.com/en/", "http://com/", "http://com",
