@@ -1,10 +1,10 @@
 """Removal of repeated and nearly repeated lines.
 
-An exact set-similarity join of lines on their five-word shingles, written with
-DataFrame functions only. A line's shingles are ordered from rare to frequent;
-similar lines must share one of the first fifth. Sizes and the positions of the
-shared shingle rule out most other pairs, the rest are compared in full. A line
-goes if one that comes earlier in the corpus is similar.
+An exact set-similarity join of lines on their distinct words, written with
+DataFrame functions only. A line's words are ordered from rare to frequent;
+similar lines must share one of the first fifth. Sizes, the positions of the
+shared word and a bitmap of each line rule out most other pairs, the rest are
+compared in full. A line goes if one that comes earlier in the corpus is similar.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from modspark.llm.storage import stored
 
-SHINGLE = 5
-BUCKET_BITS = 16
+BUCKET_BITS = 18
+MEASURES = ("n", "position", "parities")
 
 
 def _place() -> Column:
@@ -30,20 +30,26 @@ def _with_words(lines: DataFrame, *keys: str) -> DataFrame:
     return lines.select(*keys, F.explode(F.array(words)).alias("words")).where("words[0] != ''")
 
 
-def _shingles(words: Column) -> Column:
-    """Distinct hashes of every five words in a row, or of a shorter line as a whole."""
-    # Words are taken one by one: slice() would copy the whole line for each shingle.
-    several = F.transform(F.sequence(F.lit(0), F.size(words) - SHINGLE), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE)]))
-    return F.array_distinct(F.when(F.size(words) >= SHINGLE, several).otherwise(F.array(F.xxhash64(words))))
+def _hashes(words: Column) -> Column:
+    """Distinct hashes of a line's words."""
+    return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
 
 
-def _bucket(shingle) -> Column:
-    return F.shiftrightunsigned(shingle, 64 - BUCKET_BITS).cast("int")
+def _parities(hashes: Column) -> Column:
+    """64 bits, each flipped by every word that falls on it.
 
+    Two lines differ in at least as many words as bits."""
+    one = F.lit(1).cast("long")
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one, w.bitwiseAND(63).cast("int"))))
 
-def _frequencies(shingles: DataFrame) -> bytes:
-    """One byte for each bucket of shingles: eight times the binary logarithm of its count."""
-    counts = shingles.select(F.explode("shingles").alias("s")).groupBy(_bucket("s").alias("bucket")).count()
+
+def _bucket(word) -> Column:
+    return F.shiftrightunsigned(word, 64 - BUCKET_BITS).cast("int")
+
+
+def _frequencies(lines: DataFrame) -> bytes:
+    """One byte for each bucket of words: eight times the binary logarithm of its count."""
+    counts = lines.select(F.explode("words").alias("w")).groupBy(_bucket("w").alias("bucket")).count()
     classes = bytearray(1 << BUCKET_BITS)
     for bucket, n in counts.select("bucket", F.least(F.lit(255), F.floor(8 * F.log2(F.col("count") + 1))).cast("int")).collect():
         classes[bucket] = n
@@ -51,23 +57,23 @@ def _frequencies(shingles: DataFrame) -> bytes:
 
 
 def _prefixes(lines: DataFrame, frequencies: bytes) -> DataFrame:
-    """(shingle, position, n, key) of the rarest fifth of each line's shingles."""
+    """(word, position, n, parities, key) of the rarest fifth of each line's words."""
     table = F.lit(frequencies)
-    by_rarity = F.array_sort(F.transform("shingles", lambda s: F.struct(F.substring(table, _bucket(s) + 1, F.lit(1)).alias("often"), s.alias("shingle"))))
-    n = F.size("shingles")
-    first = F.slice(by_rarity.getField("shingle"), F.lit(1), n - F.ceil(n * 4 / 5).cast("int") + 1)
-    return lines.select("key", n.alias("n"), F.posexplode(first).alias("position", "shingle"))
+    by_rarity = F.array_sort(F.transform("words", lambda w: F.struct(F.substring(table, _bucket(w) + 1, F.lit(1)).alias("often"), w.alias("word"))))
+    n = F.size("words")
+    first = F.slice(by_rarity.getField("word"), F.lit(1), n - F.ceil(n * 4 / 5).cast("int") + 1)
+    return lines.select("key", n.alias("n"), _parities(F.col("words")).alias("parities"), F.posexplode(first).alias("position", "word"))
 
 
 def _verified(docs: DataFrame, first: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (later, earlier) of keys whose shingles have a Jaccard similarity of 0.8.
+    """The pairs (later, earlier) of keys whose words have a Jaccard similarity of 0.8.
 
     Each line is read again where it occurs first."""
     wanted = pairs.select(F.explode(F.array("later", "earlier")).alias("key")).distinct().join(first, "key").select("key", "place.*")
     again = docs.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id").select("key", F.get(F.split("text", "\n"), F.col("line")).alias("raw"))
-    sets = stored(_with_words(again, "key").select("key", _shingles(F.col("words")).alias("shingles")), "line-shingles")
-    both = (pairs.join(sets.select(F.col("key").alias("later"), F.col("shingles").alias("x")), "later")
-                 .join(sets.select(F.col("key").alias("earlier"), F.col("shingles").alias("y")), "earlier"))
+    sets = stored(_with_words(again, "key").select("key", _hashes(F.col("words")).alias("words")), "line-words")
+    both = (pairs.join(sets.select(F.col("key").alias("later"), F.col("words").alias("x")), "later")
+                 .join(sets.select(F.col("key").alias("earlier"), F.col("words").alias("y")), "earlier"))
     common = F.size(F.array_intersect("x", "y"))
     return stored(both.where(common * 100 >= (F.size("x") + F.size("y") - common) * 80).select("later", "earlier"), "similar-lines")
 
@@ -75,28 +81,29 @@ def _verified(docs: DataFrame, first: DataFrame, pairs: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, line) of every line of ``docs`` (doc_id, text) that repeats an earlier one.
 
-    Lines count from 0. Blank lines never repeat; lines of fewer than five words
-    repeat only equal ones. Ids must be distinct."""
+    Lines count from 0. Blank lines never repeat. Neither the order of words nor how
+    often a line has each counts. Ids must be distinct."""
     raw = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
-    lines = _with_words(raw, "doc_id", "line").select("doc_id", "line", F.xxhash64("words").alias("key"), _shingles(F.col("words")).alias("shingles"))
+    lines = _with_words(raw, "doc_id", "line").select("doc_id", "line", F.xxhash64("words").alias("key"), _hashes(F.col("words")).alias("words"))
     places = stored(lines.select("doc_id", "line", "key"), "line-places")
     first = stored(places.groupBy("key").agg(F.min(_place()).alias("place")), "first-lines")
-    prefixes = stored(_prefixes(lines, _frequencies(lines)).groupBy("shingle", "key").agg(F.first("position").alias("position"), F.first("n").alias("n")), "line-prefixes")
-    shared = prefixes.groupBy("shingle").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("shingle")
-    members = stored(prefixes.join(shared, "shingle", "left_semi").join(first, "key"), "shared-line-shingles")
+    prefixes = stored(_prefixes(lines, _frequencies(lines)).groupBy("word", "key").agg(*[F.first(c).alias(c) for c in MEASURES]), "line-prefixes")
+    shared = prefixes.groupBy("word").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("word")
+    members = stored(prefixes.join(shared, "word", "left_semi").join(first, "key"), "shared-line-words")
 
     # Most lines that repeat are like the first line of some group; only the others meet the whole group.
-    heads = members.groupBy("shingle").agg(F.min(F.struct("place", "key", "n", "position")).alias("head"))
+    heads = members.groupBy("word").agg(F.min(F.struct("place", "key", *MEASURES)).alias("head"))
+    side = lambda t: {c: F.col(f"{t}.{c}") for c in MEASURES}
     fits = lambda a, b: (5 * F.least(a["n"], b["n"]) >= 4 * F.greatest(a["n"], b["n"])) & (
-        9 * (1 + F.least(a["n"] - a["position"], b["n"] - b["position"]) - 1) >= 4 * (a["n"] + b["n"]))
-    near = (members.join(heads, "shingle").where(F.col("place") > F.col("head.place"))
-                   .where(fits({"n": F.col("n"), "position": F.col("position")}, {"n": F.col("head.n"), "position": F.col("head.position")}))
+        9 * F.least(a["n"] - a["position"], b["n"] - b["position"]) >= 4 * (a["n"] + b["n"])) & (
+        9 * F.bit_count(a["parities"].bitwiseXOR(b["parities"])) <= a["n"] + b["n"])
+    near = (members.join(heads, "word").where(F.col("place") > F.col("head.place"))
+                   .where(fits({c: F.col(c) for c in MEASURES}, side("head")))
                    .select(F.col("key").alias("later"), F.col("head.key").alias("earlier")).distinct())
     settled = _verified(docs, first, stored(near, "line-candidates"))
     left = members.join(settled.select(F.col("later").alias("key")).distinct(), "key", "left_anti")
     x, y = left.alias("x"), members.alias("y")
-    side = lambda t: {c: F.col(f"{t}.{c}") for c in ("n", "position")}
-    rest = (x.join(y, F.col("x.shingle") == F.col("y.shingle")).where("x.place > y.place").where(fits(side("x"), side("y")))
+    rest = (x.join(y, F.col("x.word") == F.col("y.word")).where("x.place > y.place").where(fits(side("x"), side("y")))
              .select(F.col("x.key").alias("later"), F.col("y.key").alias("earlier")).distinct())
     similar = settled.unionByName(_verified(docs, first, stored(rest.join(near, ["later", "earlier"], "left_anti"), "line-candidates")))
 

@@ -79,21 +79,27 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert {(r.id, r.component) for r in found} == {(k, 0) for k in range(1, 61)} | {(k, 100) for k in range(101, 160)}
 
 
+# Made up for the test.
+NOTICE = "copyright 2019 by the river club all rights reserved in every land"
+
+
 def test_repeated_lines(spark):
     lines = [prose(k, 5 + k) for k in range(30)]
     texts = [*ODD, "\n".join(lines[:10]), "\n".join(["", lines[3].upper(), "  " + lines[12], edited(lines[25], 1, 1), lines[12]]),
-             "\n".join(lines[20:]), "\n".join(edited(lines[29], k, 1) for k in range(9)), "short\nshort\nnot short\n\n"]
+             "\n".join(lines[20:]), "\n".join(edited(lines[29], k, 1) for k in range(9)), "short\nshort\nnot short\n\n",
+             NOTICE, NOTICE.replace("2019", "2024")]
     seen, expected = [], {}
     for i, text in enumerate(texts):
         kept = []
         for line in (text or "").split("\n"):
-            own = shingles(line.lower())
+            own = set(line.lower().split())
             if not any(similar(own, x) for x in seen):
                 kept.append(line)
             seen.append(own)
         expected[i] = None if text is None else "\n".join(kept)
     rows = line_dedup.without_repeated_lines(documents(spark, texts)).collect()
     assert {r.doc_id: r.text for r in rows} == expected
+    assert expected[len(texts) - 1] == ""  # one word of twelve differs
     assert all(r.n_removed == r.n_lines - (r.text.count("\n") + 1 if r.text or r.n_lines > r.n_removed else 0) for r in rows if r.text is not None)
 
 
