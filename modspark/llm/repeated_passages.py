@@ -131,24 +131,21 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
                                                  names=["key", "start", "windows", "lead", "whole"])
 
     stretches = texts.mapInArrow(read, "key long, start long, windows long, lead long, whole long")
-    classes = stretches.groupBy("lead", "whole").agg(F.count("*").alias("copies"))
-    leads = classes.groupBy("lead").agg(F.count("*").alias("classes"), F.max("copies").alias("most")).where("classes > 1 or most > 1")
-    alive = (classes.join(leads, "lead").select("lead", "whole", (F.col("copies") > 1).alias("settled"), (F.col("classes") > 1).alias("open"))
-                    .where("settled or open"))
-    marked = stored(stretches.join(alive, ["lead", "whole"]), "stretches")
-
-    # One copy of each settled stretch is enough to find windows that it shares with others.
-    place = F.struct("key", "start", "windows")
-    single = marked.where("open and not settled").select("key", "start", "windows", F.lit(True).alias("single"))
-    others = marked.where("open and settled").groupBy("lead", "whole").agg(F.min(place).alias("p")).select("p.*", F.lit(False).alias("single"))
-    edges = single.unionByName(others).groupBy("key").agg(F.collect_list(F.struct("start", "windows", "single")).alias("edges"))
+    shared = stretches.groupBy("lead").count().where("count > 1")
+    alive = stored(stretches.join(shared, "lead", "left_semi"), "stretches")
+    classes = stored(alive.groupBy("lead", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("key", "start", "windows")).alias("first")), "stretch-classes")
+    settled = alive.join(classes.where("copies > 1"), ["lead", "whole"], "left_semi")
+
+    # Where stretches differ behind the same lead, one copy of each is enough to find windows that they share.
+    several = classes.groupBy("lead").count().where("count > 1")
+    edges = (classes.join(several, "lead", "left_semi").select("first.*", (F.col("copies") == 1).alias("single"))
+                    .groupBy("key").agg(F.collect_list(F.struct("start", "windows", "single")).alias("edges")))
     windows = stored(texts.join(edges.hint("shuffle_hash"), "key")
                           .mapInArrow(lambda batches: (w for b in batches for w in _windows(b, length)), "key long, start long, single boolean, x long, y long"), "windows")
     repeated = windows.groupBy("x", "y").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     found = windows.where("single").join(repeated, ["x", "y"], "left_semi")
-    spans = stored(marked.where("settled").select("key", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
+    return stored(settled.select("key", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
                          .unionByName(found.select("key", "start", (F.col("start") + length).alias("end"))), "spans")
-    return spans
 
 
 def _merged(start: np.ndarray, end: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
