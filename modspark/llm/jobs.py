@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modspark.llm import bpe, embedding_dedup, exact_dedup, jaccard_join, language_id, line_dedup, packing, repeated_passages, token_counts, toxicity, url_filter
+from modspark.llm import bpe, collocations, embedding_dedup, exact_dedup, jaccard_join, language_id, line_dedup, packing, repeated_passages, token_counts, toxicity, url_filter
 from modspark.llm.samples import fold
 from modspark.llm.storage import scratch_dir
 from modspark.llm.tokenizers_io import vocabulary_path
@@ -97,3 +97,8 @@ def documents_without_repeated_passages(spark: SparkSession, base: str) -> DataF
     """What is left of each document without strings of 400 bytes that occur elsewhere, as a digest."""
     left = repeated_passages.without_repeated_passages(read_table(spark, base, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, base, "documents"))
