@@ -12,8 +12,11 @@ the rest, so the filter changes no result.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +26,7 @@ from modspark.llm.words import Words, byte_set, mixed, text_bytes
 BREAKS = byte_set(*[(ord(c), ord(c)) for c in ".,;:!?"], (0x0A, 0x0D))
 INSIDE = ~(BREAKS | byte_set((0x20, 0x20), (0x09, 0x09)))
 LEAST_BITS, MOST_BITS = 20, 28  # binary logarithms of the filter's size
-STEP = 2000  # texts looked at together
+STEP = 1 << 21  # bytes looked at together, or one text
 SALTS = 64
 _PAIR = np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -46,8 +49,9 @@ class _Text:
 
 def _parts(batches):
     for batch in batches:
-        for at in range(0, batch.num_rows, STEP):
-            part = batch.slice(at, STEP)
+        share = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy().astype(np.int64)) // STEP
+        for a, b in pairwise([*np.flatnonzero(np.diff(share, prepend=-1)).tolist(), batch.num_rows]):
+            part = batch.slice(a, b - a)
             yield part, _Text(part.column(1), part.column(2).to_numpy())
 
 

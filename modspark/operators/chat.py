@@ -77,12 +77,11 @@ def add_positions(df: DataFrame) -> DataFrame:
 
 def add_trailing_counts(df: DataFrame) -> DataFrame:
     """``count_1m`` and ``count_5m``: the user's messages in the trailing window."""
-    return S.trailing_counts(df, "user_id", "t_us", "message_id",
-                             {"count_1m": 60, "count_5m": 300})
+    return S.recent_counts(df, "user_id", "t_us", "message_id", {"count_1m": 60, "count_5m": 300})
 
 
-def add_minute_rank(df: DataFrame) -> DataFrame:
-    """Rank of the message among the user's messages in its clock minute.
+def add_minute_rank(df: DataFrame, order: str = "t_us") -> DataFrame:
+    """Rank of the message, by ``order``, among the user's messages in its clock minute.
 
     Computed with the two-level position scan over one-second buckets inside
     each (user, minute), so a bot flooding within one minute is still spread
@@ -90,7 +89,7 @@ def add_minute_rank(df: DataFrame) -> DataFrame:
     """
     minute = F.floor(F.col("t_us") / F.lit(60 * S.US))
     keyed = df.withColumn("_um", F.to_json(F.struct(F.col("user_id"), minute.alias("m"))))
-    ranked = S.add_positions(keyed, "_um", "t_us", "message_id", bucket_us=S.US, out="minute_rank")
+    ranked = S.add_positions(keyed, "_um", order, "message_id", bucket_us=S.US, out="minute_rank")
     return ranked.drop("_um", "minute_rank_bucket")
 
 
@@ -274,3 +273,11 @@ def moderate_chat(messages: DataFrame, profile: str = "service") -> DataFrame:
     """One decision per message under ``profile`` ("service" or "windowed")."""
     f = features(messages, profile)
     return decide_service(f) if profile == "service" else decide_windowed(f)
+
+
+def moderate_in_arrival_order(messages: DataFrame) -> DataFrame:
+    """Windowed-profile decisions where each message is judged with those that arrived before it."""
+    df = prepare(messages).withColumn("_arrived", F.unix_micros("ingest_ts"))
+    df = materialize(S.add_positions(df, "user_id", "_arrived", "message_id", out="pos"))
+    df = add_velocity(add_gap(add_windowed_repeats(add_minute_rank(add_hashes(df), "_arrived"))))
+    return decide_windowed(df.withColumn("count_5m", F.lit(None).cast("long")))

@@ -103,6 +103,14 @@ def classify_risk(score: Column, recent_violations: Column) -> Column:
              .otherwise("banned"))
 
 
+def score_of(approval_rate: Column, age_days: Column, impact: Column, standing: Column) -> Column:
+    """The reputation score, 0 to 100, from its four parts."""
+    return (F.lit(0.3) * F.lit(100.0) * approval_rate
+            + F.lit(0.2) * F.least(F.lit(100.0), age_days.cast("double") / F.lit(3.65))
+            + F.lit(0.3) * (F.lit(100.0) - impact)
+            + F.lit(0.2) * standing)
+
+
 def reputation_scores(accounts: DataFrame, reputations: DataFrame, counters: DataFrame,
                       impact: DataFrame, as_of) -> DataFrame:
     """Score every account and classify its risk level."""
@@ -120,10 +128,7 @@ def reputation_scores(accounts: DataFrame, reputations: DataFrame, counters: Dat
     age = F.greatest(F.lit(0), whole_days(F.col("created_at"), t))
     imp = F.coalesce(F.col("impact"), F.lit(0.0))
     stand = F.coalesce(F.col("standing").cast("double"), F.lit(policy.DEFAULT_STANDING))
-    score = (F.lit(0.3) * F.lit(100.0) * F.col("approval_rate")
-             + F.lit(0.2) * F.least(F.lit(100.0), F.col("age_days").cast("double") / F.lit(3.65))
-             + F.lit(0.3) * (F.lit(100.0) - F.col("impact"))
-             + F.lit(0.2) * stand)
+    score = score_of(F.col("approval_rate"), F.col("age_days"), F.col("impact"), stand)
     out = (a.withColumn("approval_rate", rate)
             .withColumn("age_days", age.cast("long"))
             .withColumn("impact", imp)

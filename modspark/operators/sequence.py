@@ -37,7 +37,7 @@ def _prefix_over_buckets(df: DataFrame, key: str, bucket: str, value: str, out:
 
 
 def add_positions(df: DataFrame, key: str, time_us: str, tie: str | tuple[str, ...],
-                  bucket_us: int = 3600 * US, out: str = "pos") -> DataFrame:
+                  bucket_us: int = 60 * US, out: str = "pos") -> DataFrame:
     """1-based position of each row in its key's (time, tie) order.
 
     ``tie`` is one column or a tuple of columns that orders rows of equal time.
@@ -119,3 +119,38 @@ def trailing_counts(df: DataFrame, key: str, time_us: str, tie: str, spans_s: di
     counts = upto.groupBy("_k", "_id").agg(
         *[(position - F.max(F.when(F.col("_name") == name, F.col("_upto")))).cast("long").alias(name) for name in spans_s])
     return df.join(counts, (F.col(key) == F.col("_k")) & (F.col(tie) == F.col("_id"))).drop("_k", "_id")
+
+
+def recent_counts(df: DataFrame, key: str, time_us: str, tie: str, spans_s: dict[str, int]) -> DataFrame:
+    """:func:`trailing_counts` for short spans, in one shuffle.
+
+    Time is cut into cells as long as the longest span. Each row also goes to the
+    next cell, so a cell sees all rows that count there, and no task holds more of a
+    key than two cells. A count is a row's number less the rows before its span."""
+    cell = max(spans_s.values()) * US
+    own = F.floor(F.col(time_us) / cell)
+    halo = df.withColumn("_copy", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("_cell", own + F.col("_copy"))
+    inside = Window.partitionBy(key, "_cell")
+    counted = halo.withColumn("_n", F.row_number().over(inside.orderBy(time_us, tie)))
+    for name, span in spans_s.items():
+        before = inside.orderBy(time_us).rangeBetween(Window.unboundedPreceding, -span * US)
+        counted = counted.withColumn(name, F.col("_n") - F.count(F.lit(1)).over(before))
+    return counted.where("_copy = 0").drop("_copy", "_cell", "_n")
+
+
+def sums_before(probes: DataFrame, events: DataFrame, key: str, time_us: str, values: tuple[str, ...],
+                bucket_us: int = 3600 * US) -> DataFrame:
+    """``probes`` with the sums of ``values`` over the key's ``events`` before the probe's instant.
+
+    Events at that instant don't count. Both sides have ``key`` and ``time_us``;
+    sums run within time buckets and over the totals of earlier ones."""
+    u = (probes.withColumn("_probe", F.lit(1)).unionByName(events.select(key, time_us, *values, F.lit(0).alias("_probe")), allowMissingColumns=True)
+               .withColumn("_b", F.floor(F.col(time_us) / bucket_us)))
+    within = Window.partitionBy(key, "_b").orderBy(time_us, F.desc("_probe")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    totals = (u.groupBy(key, "_b").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+               .select(key, "_b", *[F.sum(f"_t_{v}").over(earlier).alias(f"_o_{v}") for v in values]))
+    zero = F.lit(0)
+    return (u.withColumns({v: F.sum(v).over(within) for v in values}).where("_probe = 1").join(totals, [key, "_b"], "left")
+             .withColumns({v: F.coalesce(v, zero) + F.coalesce(f"_o_{v}", zero) for v in values})
+             .select(*probes.columns, *values))

@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modspark import policy
+from modspark.operators import campaigns, rejection
 from modspark.operators import decisions as D
+from modspark.operators import history as H
 from modspark.operators import reputation as U
 from modspark.operators import scoring as S
+from modspark.operators import sequence as Q
 from modspark.operators import triage as T
+from modspark.operators.audit import audit_trail
 from modspark.plans import common
 from modspark.plans.common import AS_OF
-from modspark.session import fresh_dir
-from modspark.sources.sinks import append_new
+from modspark.session import fresh_dir, materialize
+from modspark.sources.sinks import append_new, write_snapshot
 from modspark.sources.tables import content_events, read_table
 
+# Decisions before this instant (UTC) train the rejection model.
+TRAINED_UNTIL = dt.datetime(2026, 2, 15, tzinfo=dt.timezone.utc)
+
 
 def triage_posts(spark: SparkSession, base: str) -> DataFrame:
     """Tier-1 triage of every post (one row per content id)."""
@@ -182,32 +191,32 @@ def near_duplicate_posts(spark: SparkSession, base: str, threshold: float = 0.8)
     return near_duplicate_pairs(content_events(spark, base), threshold)
 
 
-def moderate_with_feedback(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+def moderate_with_feedback(spark: SparkSession, base: str) -> DataFrame:
     """Moderate each author's posts in order, feeding decisions back into reputation."""
     from modspark.operators.feedback import moderate_with_feedback as fold
-    t = U.ts_lit(as_of)
     content = T.flag_duplicates(content_events(spark, base))
     df = S.detect_violations(S.score_text(T.triage(content)), with_image=False)
     df = df.withColumn("combined_severity", F.greatest("triage_severity", "model_severity"))
-    counts = common.counters(spark, base, as_of)
-    impact = U.violation_impact(read_table(spark, base, "violations_log"), as_of)
+    # Account age, violations and posting rate are those at the moment of the post.
+    posts = materialize(content.where("user_id is not null").select("content_id", "user_id", F.coalesce("created_at", "received_at").alias("posted_at")))
+    before = H.violations_before(posts, read_table(spark, base, "violations_log"))
+    rate = Q.recent_counts(posts.withColumn("_at", F.unix_micros("posted_at")), "user_id", "_at", "content_id", {"posts_last_hour": 3600})
     acc = read_table(spark, base, "accounts").select(F.col("id").alias("user_id"), F.col("created_at").alias("acc_created"))
     standing = read_table(spark, base, "reputations").groupBy("user_id").agg(
         F.max_by("community_standing", "last_updated").alias("standing"))
     feats = (df.where(F.col("user_id").isNotNull())
-               .join(acc, "user_id", "left").join(impact.select("user_id", "impact"), "user_id", "left")
-               .join(standing, "user_id", "left")
-               .join(counts.select("user_id", "violations_last_30_days", "posts_last_hour"), "user_id", "left"))
+               .join(acc, "user_id", "left").join(standing, "user_id", "left").join(before, "content_id", "left")
+               .join(rate.select("content_id", "posted_at", "posts_last_hour"), "content_id"))
     hour_limit = F.lit(policy.RATE_LIMITS["trusted"][1])
     feats = feats.select(
         "content_id", "user_id",
-        F.unix_micros(F.coalesce("created_at", "received_at")).alias("t_order"),
-        F.greatest(F.lit(0), F.coalesce(U.whole_days(F.col("acc_created"), t), F.lit(0))).cast("double").alias("age_days"),
+        F.unix_micros("posted_at").alias("t_order"),
+        F.greatest(F.lit(0), F.coalesce(U.whole_days(F.col("acc_created"), F.col("posted_at")), F.lit(0))).cast("double").alias("age_days"),
         F.coalesce("impact", F.lit(0.0)).alias("impact"),
         F.coalesce(F.col("standing").cast("double"), F.lit(policy.DEFAULT_STANDING)).alias("standing"),
-        F.coalesce("violations_last_30_days", F.lit(0)).alias("v30"),
+        F.coalesce("recent", F.lit(0)).alias("v30"),
         (F.col("image_url").isNull() & F.coalesce(F.size("media_urls") == 0, F.lit(True))).alias("no_media"),
-        (F.coalesce("posts_last_hour", F.lit(0)) > hour_limit / 2).alias("is_bursting"),
+        (F.col("posts_last_hour") > hour_limit / 2).alias("is_bursting"),
         "should_block", "triage_severity", "triage_confidence", "confidence", "combined_severity", "needs_review")
     return fold(feats)
 
@@ -223,3 +232,49 @@ def score_with_model(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
     moderated = _moderated(spark, base, as_of).where(F.col("decision_source") == "tier2_ml")
     return score_with(moderated.select("content_id", "text_content"), lexicon_model).select(
         "content_id", "scores.*")
+
+
+def content_audit_trail(spark: SparkSession, base: str) -> DataFrame:
+    """Everything that happened to each content item, in order of time."""
+    return audit_trail(*[read_table(spark, base, t) for t in ("posts", "mod_results", "violations_log", "review_tasks", "review_verdicts")])
+
+
+def spam_campaigns(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The campaign of each post that has one.
+
+    A summary with one row for each campaign is written to ``<root>/campaigns``."""
+    posts = H.first_arrivals(read_table(spark, base, "posts"))
+    texts = content_events(spark, base, ["text_content"]).select("content_id", "text_content")
+    found = campaigns.spam_campaigns(texts.join(posts.select("content_id", "user_id"), "content_id"))
+    summary = found.groupBy("campaign_id").agg(F.first("campaign_posts").alias("campaign_posts"), F.first("campaign_accounts").alias("campaign_accounts"))
+    write_snapshot(summary, f"{root or fresh_dir(spark, 'spam')}/campaigns")
+    return found
+
+
+def train_rejection_model(spark: SparkSession, base: str, cutoff=TRAINED_UNTIL, root: str | None = None) -> DataFrame:
+    """Learn from decisions before ``cutoff`` which texts get rejected, and score those decided later.
+
+    The model is saved to ``<root>/model`` and can be loaded from there to score posts."""
+    rows = materialize(rejection.labelled_content(read_table(spark, base, "posts"), read_table(spark, base, "mod_results")))
+    past = F.col("decided_at") < U.ts_lit(cutoff)
+    model = rejection.train(rows.where(past), f"{root or fresh_dir(spark, 'rejection')}/model")
+    return rejection.score(model, rows.where(~past)).select("content_id", "label", "score")
+
+
+def settle_content_status(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The status of each content item after human verdicts, automatic results and appeals.
+
+    The newest human decision counts, without one the newest automatic result. The
+    table is written to ``<root>/content_status``."""
+    overturned = (F.col("decision") == "rejected") & (F.col("appeal_result") == "overturned")
+    results = read_table(spark, base, "mod_results").select(
+        "content_id", (F.coalesce("decision_source", F.lit("")) == "tier3_human").alias("human"), "created_at", F.lit(False).alias("verdict"), "id",
+        F.when(overturned, "approved").otherwise(F.col("decision")).alias("status"))
+    verdicts = read_table(spark, base, "review_verdicts").select(
+        "content_id", F.lit(True).alias("human"), "created_at", F.lit(True).alias("verdict"), "id", F.col("decision").alias("status"))
+    last = results.unionByName(verdicts).groupBy("content_id").agg(F.max(F.struct("human", "created_at", "verdict", "id", "status")).alias("d"))
+    settled = read_table(spark, base, "posts").select("content_id").distinct().join(last, "content_id", "left").select(
+        "content_id", F.coalesce("d.status", F.lit("pending")).alias("status"), F.col("d.id").alias("source_id"), F.col("d.created_at").alias("decided_at"))
+    path = f"{root or fresh_dir(spark, 'settled')}/content_status"
+    write_snapshot(settled, path)
+    return spark.read.schema(settled.schema).parquet(path)

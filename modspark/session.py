@@ -74,8 +74,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stream jobs")
     path = tempfile.mkdtemp(prefix="modspark-ckpt-")
-    sc.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
+    sc.setCheckpointDir(path)  # the context keeps it; the setting itself can't change any more
     return path
 
 
@@ -103,3 +102,21 @@ def materialize(df: DataFrame) -> DataFrame:
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
+
+
+def scratch_dir(spark: SparkSession, label: str) -> str:
+    """A new folder under ``spark.checkpoint.dir``, removed when the session's JVM ends."""
+    path = fresh_dir(spark, label)
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
+    return path
+
+
+def scratch_table(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a scratch folder and return it as read back.
+
+    Later stages then start from these files: a lost executor costs a re-read
+    of some files instead of the whole computation."""
+    path = scratch_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,11 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TABLES = (
-    "accounts", "reputations", "posts", "chat_log", "inbound_records",
-    "mod_results", "model_scores", "image_scans", "violations_log",
-    "review_tasks", "review_verdicts", "chat_decisions",
-)
+from modspark.sources.schemas import SCHEMAS
+
+TABLES = tuple(SCHEMAS)
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -24,9 +22,12 @@ def ensure_utc(spark: SparkSession) -> None:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Lazy Parquet scan of one table under ``base``."""
+    """Lazy Parquet scan of one table under ``base``.
+
+    The moderation tables have a declared schema, so no file is opened to find it."""
     ensure_utc(spark)
-    return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
 # Tie-breaks that make the choice among copies with the same arrival time

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from modspark.sources.schemas import SCHEMAS
+
 
 def file_stream(spark: SparkSession, base: str, table: str, max_files: int | None = None) -> DataFrame:
     """Stream ``<base>/<table>*.parquet``, whether these are files or folders of part files.
 
     ``max_files`` bounds the files of one micro-batch."""
     path = f"{base.rstrip('/')}/{table}*.parquet"
-    r = spark.readStream.schema(spark.read.parquet(path).schema)
+    r = spark.readStream.schema(SCHEMAS.get(table) or spark.read.parquet(path).schema)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
     return r.parquet(path)

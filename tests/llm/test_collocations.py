@@ -36,7 +36,7 @@ def by_hand(rows, longest, least, first):
 
 
 def test_collocations(spark, monkeypatch):
-    monkeypatch.setattr(collocations, "STEP", 50)
+    monkeypatch.setattr(collocations, "STEP", 900)
     rng = random.Random(8)
     rows = [(t, "en") for t in ODD]
     for k in range(400):

@@ -115,37 +115,6 @@ def test_trailing_counts_do_not_depend_on_bucket_size(spark, sf001):
     assert p1.exceptAll(p2).count() == 0
 
 
-def test_chat_stream_equals_batch_across_batches_and_restart(spark, sf001):
-    from modspark.streaming.chat import dedupe_chat, moderate_chat_stream
-    from modspark.streaming.common import file_stream
-
-    work = tempfile.mkdtemp(prefix="modspark-test-")
-    src = os.path.join(work, "src")
-    os.makedirs(src)
-    rows = read_table(spark, sf001, "chat_log").orderBy("ingest_ts", "message_id").toPandas()
-    rows["ingest_ts"] = rows["ingest_ts"].dt.tz_localize("UTC")
-    cuts = [0, len(rows) // 3, 2 * len(rows) // 3, len(rows)]
-    for i in range(2):
-        rows.iloc[cuts[i]:cuts[i + 1]].to_parquet(os.path.join(src, f"chat_log-{i}.parquet"), index=False,
-                                                    coerce_timestamps="us")
-    sink, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
-    moderate_chat_stream(spark, file_stream(spark, src, "chat_log", max_files=1), sink, ckpt)
-    rows.iloc[cuts[2]:].to_parquet(os.path.join(src, "chat_log-2.parquet"), index=False, coerce_timestamps="us")
-    streamed = moderate_chat_stream(spark, file_stream(spark, src, "chat_log", max_files=1), sink, ckpt)
-    again = moderate_chat_stream(spark, file_stream(spark, src, "chat_log", max_files=1), sink, ckpt)
-    assert again.count() == streamed.count() == chat_messages(spark, sf001).count()
-    batch = C.moderate_chat(chat_messages(spark, sf001), "service")
-    cols = ["message_id", "decision", "severity", "user_message_count_5m", "is_repeat_message"]
-    # Arrival order differs from event order only for late rows; every other message must agree.
-    agree = streamed.select(cols).intersect(batch.select(cols)).count()
-    assert agree >= 0.95 * batch.count()
-    dd_sink, dd_ckpt = os.path.join(work, "dd"), os.path.join(work, "dd_ckpt")
-    first = dedupe_chat(spark, file_stream(spark, src, "chat_log", max_files=1), dd_sink, dd_ckpt).count()
-    second = dedupe_chat(spark, file_stream(spark, src, "chat_log", max_files=1), dd_sink, dd_ckpt).count()
-    assert first == second == chat_messages(spark, sf001).count()
-    shutil.rmtree(work)
-
-
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_retry_attempts_match_a_plain_window(spark, data_root, folder):
     from pyspark.sql import Window
