@@ -185,7 +185,7 @@ def test_windowed_stream_across_batches_and_redeliveries(spark, tmp_path):
     schema = "message_id string, user_id string, channel_id string, text string, sent_at double, ingest_ts timestamp"
     for n, part in enumerate((rows[:90], rows[90:200])):
         spark.createDataFrame(part, schema).coalesce(1).write.parquet(str(tmp_path / f"in/chat_log{n}.parquet"))  # folders of part files
-    run = lambda: moderate_chat_windowed_stream(spark, file_stream(spark, str(tmp_path / "in"), "chat_log", 1), str(tmp_path / "out"), str(tmp_path / "state"))
+    run = lambda: moderate_chat_windowed_stream(file_stream(spark, str(tmp_path / "in"), "chat_log", 1), str(tmp_path / "out"), str(tmp_path / "state"))
     run()
     spark.createDataFrame(rows[200:], schema).coalesce(1).write.parquet(str(tmp_path / "in/chat_log2.parquet"))
     found = run().collect()
@@ -202,7 +202,7 @@ def test_late_chat_message_counts_only_those_before_it(spark, tmp_path):
     at = dt.datetime(2026, 2, 3)
     rows = [(f"m{k:02}", "u", "c", f"text {k}", 5000.0 + k, at + dt.timedelta(seconds=k)) for k in range(12)]
     late = [("late", "u", "c", "other", 1000.0, at + dt.timedelta(minutes=10)), (*rows[3][:5], at + dt.timedelta(hours=2))]
-    run = lambda: moderate_chat_stream(spark, file_stream(spark, str(tmp_path / "in"), "chat_log"), str(tmp_path / "out"), str(tmp_path / "state"))
+    run = lambda: moderate_chat_stream(file_stream(spark, str(tmp_path / "in"), "chat_log"), str(tmp_path / "out"), str(tmp_path / "state"))
     for n, part in enumerate((rows, late)):
         spark.createDataFrame(part, schema).write.parquet(str(tmp_path / f"in/chat_log{n}.parquet"))
         found = {r.message_id: r for r in run().collect()}
