@@ -11,6 +11,7 @@ as far as the similarity threshold allows. Every pair found is verified.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -101,6 +102,7 @@ def _matrix(column) -> np.ndarray:
 
 def _compare(index: MultiIndex, similarity: float):
     """Compare the members of a part of the grid with the vectors that visit it."""
+    size = len(index.left)
 
     def compare(table: pa.Table) -> pa.Table:
         visitor = table.column("visitor").to_numpy(zero_copy_only=False)
@@ -111,10 +113,9 @@ def _compare(index: MultiIndex, similarity: float):
         for at in range(0, len(q), 512):
             x, y = np.nonzero(vectors[q[at:at + 512]] @ vectors[m].T >= similarity)
             x, y = q[at + x], m[y]
-            there = (visited[x] == cells[y][:, None]).any(1)
-            back = (visited[y] == cells[x][:, None]).any(1)
-            # A pair that both find is counted where the smaller id visits.
-            once = there & (~back | (ids[x] < ids[y])) & (ids[x] != ids[y])
+            # They meet again where x is a member if y visits that part too. Then the smaller id's visit counts.
+            again = (visited[y] // size == cells[x][:, None] // size).any(1)
+            once = (~again | (ids[x] < ids[y])) & (ids[x] != ids[y])
             x, y = x[once], y[once]
             found.append(np.stack([np.concatenate([ids[x], ids[y]]), np.concatenate([ids[y], ids[x]]), np.concatenate([copies[y], copies[x]])]))
         a, b, weight = np.concatenate(found, 1)
@@ -133,22 +134,10 @@ def _compare(index: MultiIndex, similarity: float):
     return compare
 
 
-def similar_vectors(vectors: DataFrame, similarity: float = 0.9, recall: float = 0.98) -> DataFrame:
-    """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding).
-
-    ``n_links`` counts the other vectors found with a cosine of at least
-    ``similarity``; ``component_id`` is the smallest ``vec_id`` that links lead to,
-    and that vector is kept. Vectors that are null, zero or empty, that hold null
-    or non-finite numbers, or whose length is not the most common one, have no
-    links. Ids must be distinct; other columns are ignored."""
-    units = stored(_unit(vectors), "unit-vectors")
-    lengths = units.groupBy(F.size("unit").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
-    if not lengths:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    length, rows = lengths[0]
+def _links(units: DataFrame, rows: int, similarity: float, recall: float) -> DataFrame:
+    """(vec_id, n_links, component) of about ``rows`` unit vectors of the same length."""
     # Equal vectors take part once, with their number.
-    usual = units.where(F.size("unit") == length)
-    groups = stored(usual.groupBy("unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
+    groups = stored(units.groupBy("unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
     share = min(1.0, SAMPLE / rows)
     picked = groups.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share * (1 << 30)).select("unit").limit(2 * SAMPLE).collect()
     sample = np.array([r.unit for r in picked or groups.select("unit").limit(1).collect()])
@@ -183,7 +172,21 @@ def similar_vectors(vectors: DataFrame, similarity: float = 0.9, recall: float =
     classes = (groups.select("unit", F.col("id").alias("vec_id"), "copies").join(counts, "vec_id", "left")
                      .join(components.withColumnRenamed("id", "vec_id"), "vec_id", "left")
                      .select("unit", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component")))
-    result = usual.join(classes, "unit").select("vec_id", "n_links", "component")
+    return units.join(classes, "unit").select("vec_id", "n_links", "component")
+
+
+def similar_vectors(vectors: DataFrame, similarity: float = 0.9, recall: float = 0.98) -> DataFrame:
+    """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding).
+
+    ``n_links`` counts the other vectors found with a cosine of at least
+    ``similarity``; ``component_id`` is the smallest ``vec_id`` that links lead to,
+    and that vector is kept. Vectors that are null, zero or empty, or that hold null or
+    non-finite numbers, have no links; vectors of different lengths are never linked.
+    Ids must be distinct; other columns are ignored."""
+    units = stored(_unit(vectors), "unit-vectors")
+    lengths = units.groupBy(F.size("unit").alias("n")).count().where("count > 1").collect()  # one for each model that made embeddings
+    found = [_links(units.where(F.size("unit") == n), rows, similarity, recall) for n, rows in lengths]
+    result = reduce(DataFrame.unionByName, found, units.sparkSession.createDataFrame([], "vec_id long, n_links long, component long"))
     return (vectors.select("vec_id").join(result, "vec_id", "left")
                    .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
                    .withColumn("kept", F.col("vec_id") == F.col("component_id")))

@@ -1,25 +1,5 @@
 """Working tables in the cluster's shared folder."""
 
-from __future__ import annotations
+from modspark.session import scratch_dir, scratch_table as stored
 
-from pyspark.sql import DataFrame, SparkSession
-
-from modspark.session import fresh_dir
-
-
-def scratch_dir(spark: SparkSession, label: str) -> str:
-    """A new folder under ``spark.checkpoint.dir``, removed when the session's JVM ends."""
-    path = fresh_dir(spark, label)
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
-    return path
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once to the shared folder and return it as read back.
-
-    Later stages then start from these files: a lost executor costs a re-read
-    of some files instead of the whole computation."""
-    path = scratch_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["scratch_dir", "stored"]

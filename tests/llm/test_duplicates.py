@@ -110,8 +110,9 @@ def test_similar_vectors(spark, monkeypatch):
     near = base[:60] + 0.15 * rng.normal(size=(60, 16))
     many = base[7] + 0.05 * rng.normal(size=(100, 16))
     sound = np.concatenate([base, near, many, np.tile(base[9], (30, 1)) * 2])
+    short = rng.normal(size=(1, 5)).repeat(20, 0)  # another model's, all alike
     odd = [None, [], [0.0] * 16, [float("nan")] * 16, [None] * 16, [float("inf")] + [1.0] * 15, [1.0, 2.0]]
-    rows = [(i, v) for i, v in enumerate([*odd, *sound.tolist()])]
+    rows = [(i, v) for i, v in enumerate([*odd, *sound.tolist(), *short.tolist()])]
     found = {r.vec_id: r for r in embedding_dedup.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumnRenamed("x", "y")).collect()}
     assert len(found) == len(rows)
     assert all(found[i].n_links == 0 and found[i].kept for i in range(len(odd)))
@@ -119,6 +120,7 @@ def test_similar_vectors(spark, monkeypatch):
     true = (unit @ unit.T >= 0.9).sum(1) - 1
     links = np.array([found[i + len(odd)].n_links for i in range(len(sound))])
     assert (links <= true).all() and links.sum() >= 0.95 * true.sum()
+    assert [found[i].n_links for i in range(len(rows) - 20, len(rows))] == [19] * 20
 
 
 EMPTY = "doc_id long, text string"
