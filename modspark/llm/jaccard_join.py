@@ -211,7 +211,7 @@ def _groups(prefixes: DataFrame, heads: DataFrame, components: DataFrame) -> Dat
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     return (members.drop("component").join(open_groups, "shingle").withColumn("own", block)
                    .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                   .select("shingle", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id")
+                   .select("shingle", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "doc_id")
                    .join(known, "doc_id"))
 
 
@@ -235,12 +235,15 @@ def _search(groups: DataFrame) -> DataFrame:
             return
         ids, size, component = (table.column(n).to_numpy() for n in ("doc_id", "n_shingles", "component"))
         bits = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint64).reshape(-1, WORDS)
+        i, j, own = (table.column(n).to_numpy() for n in ("i", "j", "own"))
         for a, b in candidates(group, size, bits, component):
+            once = (i[a] == j[a]) | (own[a] != own[b])  # two members of a block meet where it meets itself
+            a, b = a[once], b[once]
             least = _shared_at_least(np.minimum(size[a], size[b]))
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b]), least)],
                                              names=["a", "b", "least"])
 
-    found = (groups.select("shingle", "i", "j", "doc_id", "n_shingles", "component", "signature")
+    found = (groups.select("shingle", "i", "j", "own", "doc_id", "n_shingles", "component", "signature")
                   .repartition("shingle", "i", "j").sortWithinPartitions("shingle", "i", "j", "n_shingles")
                   .mapInArrow(search, "a long, b long, least long"))
     return (found.groupBy("a", "b", "least").agg(F.count("*").alias("n")).where("n >= least").select("a", "b"))
