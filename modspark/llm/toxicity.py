@@ -10,12 +10,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modspark.llm.samples import per_class
+from modspark.llm.storage import stored
 from modspark.llm.words import Words, byte_set, mixed, text_bytes
 
 LETTERS = byte_set((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
@@ -23,9 +23,7 @@ SENTENCE_END = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
 # Words count as a whole and by their first bytes, which endings leave alone.
 HEADS = (4, 5, 6)
 BIAS = -10.0  # log odds of a sentence without any telling word
-# Sentences of lower log odds (a chance under 1 in 20) don't count in a document's
-# score: common words have small weights, which would add up over a book.
-LEAST = -3.0
+BACKGROUND = 1e-4  # what the fit adds to every document, so that it can start from weights of 0
 STEP = 1000  # texts scored at once
 
 
@@ -75,71 +73,93 @@ class _Sentences:
         return np.bincount(sentence, model.weights[which], len(self.start)) + BIAS
 
 
-def noisy_or(log_odds: np.ndarray, doc: np.ndarray, n: int) -> np.ndarray:
-    """The chance that at least one of a document's telling sentences is toxic.
+def evidence(log_odds: np.ndarray) -> np.ndarray:
+    """What sentences add to minus the log of the chance that their document is clean.
+
+    One without telling words adds exactly 0, so length alone never makes a document toxic."""
+    return np.logaddexp(0, log_odds) - np.logaddexp(0, BIAS)
 
-    The others add exactly 0, so length alone never makes a document toxic."""
-    telling = log_odds >= LEAST
-    return -np.expm1(-np.bincount(doc[telling], np.logaddexp(0, log_odds[telling]), n))
+
+def noisy_or(log_odds: np.ndarray, doc: np.ndarray, n: int) -> np.ndarray:
+    """The chance that at least one of a document's sentences is toxic."""
+    return -np.expm1(-np.bincount(doc, np.maximum(evidence(log_odds), 0), n))
 
 
-def fit(docs: DataFrame, labels: DataFrame, per_label: int = 3000, steps: int = 80) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, per_label: int = 3000, steps: int = 80, most: int = 20_000) -> ToxicityModel:
     """Learn from documents (doc_id, text) and their labels (doc_id, toxic).
 
     At most about ``per_label`` documents of each label are used, spread over the
-    whole corpus. Labels other than 0 and 1 are ignored. Without both labels the
-    model gives every text a score near 0."""
+    whole corpus, and the ``most`` features that toxic documents have most more often
+    than others. Equal texts count once. Labels other than 0 and 1 are ignored. Without
+    both labels the model gives every text a score of 0."""
     chosen = per_class(labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")), "toxic", per_label)
-
-    def features(batches):
-        for batch in batches:
-            found = _Sentences(batch.column(0))
-            parts = np.split(found.features, found.start[1:]) if len(found.start) else []
-            sets = [np.unique(p).astype("<i4").tobytes() for p in parts]
-            toxic = batch.column(1).to_numpy()[found.doc]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(2).take(pa.array(found.doc)), pa.array(toxic, pa.int32()), pa.array(sets, pa.binary())],
-                names=["doc_id", "toxic", "features"])
-
     # The sample is bounded, so it may be sent to every task that scans documents.
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic", "doc_id")
-    rows = sample.mapInArrow(features, "doc_id long, toxic int, features binary").toPandas().sort_values("doc_id", kind="stable")
-    if rows.toxic.nunique() < 2:
+    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic", F.xxhash64("text").alias("doc"))
+                  .dropDuplicates(["doc"]))
+    sample = stored(sample, "toxicity-sample")
+    sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    if len(sizes) < 2:
         return ToxicityModel(np.zeros(0, np.int32), np.zeros(0))
-    return _descend(rows, steps)
+    known = np.sort(np.array([r.feature for r in _telling(sample, sizes, most).collect()], np.int32))
+
+    def telling(batches):
+        for found, batch in _parts(batches):
+            places, which = ToxicityModel(known, known).find(found.features.ravel())
+            once = np.unique(found.sentence[places // found.features.shape[1]] * (len(known) + 1) + which)
+            sentence, which = np.divmod(once, len(known) + 1)
+            rows = pa.array(found.doc[sentence])
+            yield pa.RecordBatch.from_arrays([batch.column(2).take(rows), batch.column(1).take(rows), pa.array(sentence), pa.array(which)],
+                                             names=["doc", "toxic", "sentence", "feature"])
+
+    rows = sample.mapInArrow(telling, "doc long, toxic int, sentence long, feature long").toArrow()
+    return _descend(known, *(rows.column(n).to_numpy() for n in ("doc", "toxic", "sentence", "feature")), steps)
+
+
+def _parts(batches):
+    for batch in batches:
+        for at in range(0, batch.num_rows, STEP // 4):
+            part = batch.slice(at, STEP // 4)
+            yield _Sentences(part.column(0)), part
+
+
+def _telling(sample: DataFrame, sizes: dict[int, int], most: int, least: int = 10, factor: float = 3.0) -> DataFrame:
+    """(feature): those of ``least`` toxic documents that are ``factor`` times as common there as in clean ones."""
+
+    def count(batches):
+        for found, batch in _parts(batches):
+            width = found.features.shape[1]
+            doc = np.repeat(found.doc[found.sentence], width)
+            own = np.unique(doc << 32 | found.features.ravel().astype(np.int64))
+            toxic = batch.column(1).to_numpy()[own >> 32]
+            feature, at = np.unique(own & 0xFFFFFFFF, return_inverse=True)
+            yield pa.RecordBatch.from_arrays([pa.array(feature), *(pa.array(np.bincount(at[toxic == k], minlength=len(feature))) for k in (1, 0))],
+                                             names=["feature", "toxic", "clean"])
+
+    counts = sample.mapInArrow(count, "feature long, toxic long, clean long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    ratio = (F.col("toxic") / sizes[1]) / ((F.col("clean") + 1) / sizes[0])
+    return counts.where((F.col("toxic") >= least) & (ratio >= factor)).orderBy(F.desc(ratio), "feature").limit(most).select("feature")
 
 
-def _descend(rows: pd.DataFrame, steps: int, least: int = 10, penalty: float = 4.0) -> ToxicityModel:
+def _descend(known: np.ndarray, doc: np.ndarray, toxic: np.ndarray, sentence: np.ndarray, feature: np.ndarray, steps: int, penalty: float = 4.0) -> ToxicityModel:
     """Adam on the log loss of documents plus ``penalty`` times the sum of the weights.
 
     Weights are never negative: words can make a sentence toxic, none excuses it.
-    With the penalty, words that a few documents happen to share stay at 0.
-    Features of fewer than ``least`` sentences are left out."""
-    whole = rows.groupby("doc_id", sort=False).features.agg(lambda parts: hash(b"".join(parts)))
-    rows = rows[rows.doc_id.isin(whole.drop_duplicates().index)]  # copies would count as evidence again
-    doc = pd.factorize(rows.doc_id)[0]
-    label = rows.toxic.to_numpy()[np.unique(doc, return_index=True)[1]]
-    features = np.frombuffer(b"".join(rows.features), "<i4")
-    sentence = np.repeat(np.arange(len(rows), dtype=np.int32), rows.features.str.len().to_numpy() // 4)
-    known, counts = np.unique(features, return_counts=True)
-    known = known[counts >= least]
-    kept = [(np.zeros(0, np.int32), np.zeros(0, np.int32))]
-    for at in range(0, len(features) if len(known) else 0, 1 << 20):  # most features go; parts keep memory low
-        own = features[at:at + (1 << 20)]
-        place = np.minimum(np.searchsorted(known, own), len(known) - 1).astype(np.int32)
-        common = known[place] == own
-        kept.append((place[common], sentence[at:at + (1 << 20)][common]))
-    features, sentence = map(np.concatenate, zip(*kept, strict=True))
-    w, first, second = np.zeros((3, len(known)))
+    With the penalty, words that a few documents happen to share stay at 0. Sentences
+    and documents without any known feature add nothing and are left out."""
+    _, first, doc = np.unique(doc, return_index=True, return_inverse=True)
+    label = toxic[first]
+    _, first, sentence = np.unique(doc * (int(sentence.max(initial=0)) + 1) + sentence, return_index=True, return_inverse=True)
+    doc = doc[first]
+    w, mean, square = np.zeros((3, len(known)))
     for step in range(1, steps + 1):
-        z = np.bincount(sentence, w[features], len(rows)) + BIAS
+        z = np.bincount(sentence, w[feature], len(doc)) + BIAS
         p = np.exp(-np.logaddexp(0, -z))
-        clean = np.bincount(doc, np.logaddexp(0, z), len(label))  # minus the log of the chance of no toxic sentence
+        clean = np.bincount(doc, evidence(z), len(label)) + BACKGROUND
         slope = np.where(label == 1, -1 / np.expm1(np.clip(clean, 1e-9, 500)), 1.0)
-        grad = np.bincount(features, (slope[doc] * p)[sentence], len(known)) + penalty
-        first += 0.1 * (grad - first)
-        second += 0.01 * (grad * grad - second)
-        w = np.maximum(w - 0.2 * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8), 0)
+        grad = np.bincount(feature, (slope[doc] * p)[sentence], len(known)) + penalty
+        mean += 0.1 * (grad - mean)
+        square += 0.01 * (grad * grad - square)
+        w = np.maximum(w - 0.2 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8), 0)
     return ToxicityModel(known[w > 0], w[w > 0])
 
 

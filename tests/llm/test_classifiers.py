@@ -3,6 +3,8 @@
 import re
 import zlib
 
+import numpy as np
+
 from helpers_llm import ODD, documents, prose
 import corpus_pipeline
 from modspark.llm import language_id, toxicity, url_filter
@@ -34,6 +36,12 @@ def test_toxicity_is_learned_from_documents_and_found_in_sentences(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, r in rows.items() if r.score < 0.3}
 
 
+def test_doubtful_sentences_add_up():
+    odds = np.full(60, np.log(0.047 / 0.953))
+    score = toxicity.noisy_or(odds, np.zeros(60, int), 2)
+    assert abs(score[0] - (1 - 0.953**60)) < 0.01 and score[1] == 0
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, ODD)
     model = toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))
