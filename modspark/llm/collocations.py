@@ -26,7 +26,7 @@ from modspark.llm.words import Words, byte_set, mixed, text_bytes
 BREAKS = byte_set(*[(ord(c), ord(c)) for c in ".,;:!?"], (0x0A, 0x0D))
 INSIDE = ~(BREAKS | byte_set((0x20, 0x20), (0x09, 0x09)))
 LEAST_BITS, MOST_BITS = 20, 28  # binary logarithms of the filter's size
-STEP = 1 << 21  # bytes looked at together, or one text
+STEP = 1 << 19  # bytes looked at together, or one text
 SALTS = 64
 _PAIR = np.uint64(0xC2B2AE3D27D4EB4F)
 
