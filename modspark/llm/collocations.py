@@ -152,8 +152,10 @@ def collocations(docs: DataFrame, longest: int = 5, least: int = 100, contained:
     windows = stored(_windows(texts, _frequent(texts, least), longest).groupBy("lang", *names).agg(F.sum("n").alias("n")), "word-windows")
     words = F.array_compact(F.array(*names))
     # Padding is empty; columns that ROLLUP summed over are null.
-    sums = windows.rollup("lang", *names).agg(F.sum("n").alias("n")).where("lang is not null").select("lang", words.alias("words"), "n")
-    sums = stored(sums.where((F.size("words") == 0) | ((F.element_at("words", -1) != "") & (F.col("n") >= least))), "phrase-counts")
+    # Sums that end in padding repeat a shorter one; Spark drops them before they are shuffled.
+    ends = F.coalesce(*[F.col(c) for c in reversed(names)], F.lit("-"))
+    sums = windows.rollup("lang", *names).agg(F.sum("n").alias("n")).where(F.col("lang").isNotNull() & (ends != ""))
+    sums = stored(sums.select("lang", words.alias("words"), "n").where((F.size("words") == 0) | (F.col("n") >= least)), "phrase-counts")
     total = sums.where("size(words) = 0").select("lang", F.col("n").alias("total"))
     counts = sums.where("size(words) > 0").select("lang", _text(F.col("words")).alias("phrase"), "n")
 
