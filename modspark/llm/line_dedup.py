@@ -23,24 +23,17 @@ def _place() -> Column:
     return F.struct("doc_id", "line")
 
 
-def _with_words(lines: DataFrame, *keys: str) -> DataFrame:
-    """(keys, words) of the lines (raw) that have words; case and spacing don't count."""
-    words = F.split(F.trim(F.regexp_replace(F.lower("raw"), r"[\t\x0B\f\r ]+", " ")), " ")
-    # Out of a generator the words are computed once; a plain column would be copied into every use.
-    return lines.select(*keys, F.explode(F.array(words)).alias("words")).where("words[0] != ''")
-
-
-def _hashes(words: Column) -> Column:
-    """Distinct hashes of a line's words."""
-    return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
-
+def _lines(docs: DataFrame) -> DataFrame:
+    """(place, key, words) of the lines that have words.
 
-def _parities(hashes: Column) -> Column:
-    """64 bits, each flipped by every word that falls on it.
-
-    Two lines differ in at least as many words as bits."""
-    one = F.lit(1).cast("long")
-    return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one, w.bitwiseAND(63).cast("int"))))
+    ``words`` has the hashes of a line's distinct words, ``key`` is the same for lines
+    with the same words. Case and spacing don't count."""
+    hashes = F.transform(F.split(F.lower("raw"), r"[\t\x0B\f\r ]+"), lambda w: F.xxhash64(w))
+    words = F.sort_array(F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit(""))))
+    # Out of a generator the words are computed once; a plain column would be copied into every use.
+    return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
+                .select(_place().alias("place"), F.explode(F.array(words)).alias("words")).where(F.size("words") > 0)
+                .select("place", F.xxhash64("words").alias("key"), "words"))
 
 
 def _bucket(word) -> Column:
@@ -48,68 +41,94 @@ def _bucket(word) -> Column:
 
 
 def _frequencies(lines: DataFrame) -> bytes:
-    """One byte for each bucket of words: eight times the binary logarithm of its count."""
+    """One byte for each bucket of words: three times the binary logarithm of its count."""
     counts = lines.select(F.explode("words").alias("w")).groupBy(_bucket("w").alias("bucket")).count()
     classes = bytearray(1 << BUCKET_BITS)
-    for bucket, n in counts.select("bucket", F.least(F.lit(255), F.floor(8 * F.log2(F.col("count") + 1))).cast("int")).collect():
+    for bucket, n in counts.select("bucket", F.least(F.lit(127), F.floor(3 * F.log2(F.col("count")))).cast("int")).collect():
         classes[bucket] = n
     return bytes(classes)
 
 
-def _prefixes(lines: DataFrame, frequencies: bytes) -> DataFrame:
-    """(word, position, n, parities, key) of the rarest fifth of each line's words."""
+def _by_rarity(frequencies: bytes) -> Column:
+    """A line's words from rare to frequent: each is its byte of ``frequencies``, then its hash without the last byte."""
     table = F.lit(frequencies)
-    by_rarity = F.array_sort(F.transform("words", lambda w: F.struct(F.substring(table, _bucket(w) + 1, F.lit(1)).alias("often"), w.alias("word"))))
-    n = F.size("words")
-    first = F.slice(by_rarity.getField("word"), F.lit(1), n - F.ceil(n * 4 / 5).cast("int") + 1)
-    return lines.select("key", n.alias("n"), _parities(F.col("words")).alias("parities"), F.posexplode(first).alias("position", "word"))
+    often = lambda w: F.ascii(F.substring(table, _bucket(w) + 1, F.lit(1)).cast("string")).cast("long")
+    return F.sort_array(F.transform("words", lambda w: F.shiftleft(often(w), 56).bitwiseOR(F.shiftrightunsigned(w, 8))))
 
 
-def _verified(docs: DataFrame, first: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (later, earlier) of keys whose words have a Jaccard similarity of 0.8.
+def _parities() -> Column:
+    """64 bits, each flipped by every word that falls on it.
+
+    Two lines differ in at least as many words as bits."""
+    one = F.lit(1).cast("long")
+    return F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one, w.bitwiseAND(63).cast("int"))))
+
 
-    Each line is read again where it occurs first."""
-    wanted = pairs.select(F.explode(F.array("later", "earlier")).alias("key")).distinct().join(first, "key").select("key", "place.*")
-    again = docs.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id").select("key", F.get(F.split("text", "\n"), F.col("line")).alias("raw"))
-    sets = stored(_with_words(again, "key").select("key", _hashes(F.col("words")).alias("words")), "line-words")
-    both = (pairs.join(sets.select(F.col("key").alias("later"), F.col("words").alias("x")), "later")
-                 .join(sets.select(F.col("key").alias("earlier"), F.col("words").alias("y")), "earlier"))
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """(key, place, n, parities, rare) of the first of all lines with the same words.
+
+    ``rare`` has the rarest fifth of the words. Lines of fewer than four words are
+    similar only to lines with the same words, so they need none."""
+    n = F.size("words")
+    rare = F.slice(_by_rarity(_frequencies(lines)), F.lit(1), F.when(n < 4, 0).otherwise(n - F.ceil(n * 4 / 5).cast("int") + 1))
+    return (lines.select("key", F.struct("place", n.alias("n"), _parities().alias("parities"), rare.alias("rare")).alias("line"))
+                 .groupBy("key").agg(F.min("line").alias("line")).select("key", "line.*"))
+
+
+def _verified(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (later, earlier) of places whose lines have a Jaccard similarity of 0.8."""
+    wanted = pairs.select(F.explode(F.array("later", "earlier")).alias("place")).distinct()
+    sets = stored(lines.select("place", "words").join(wanted, "place", "left_semi"), "line-words")
+    both = (pairs.join(sets.select(F.col("place").alias("later"), F.col("words").alias("x")), "later")
+                 .join(sets.select(F.col("place").alias("earlier"), F.col("words").alias("y")), "earlier"))
     common = F.size(F.array_intersect("x", "y"))
     return stored(both.where(common * 100 >= (F.size("x") + F.size("y") - common) * 80).select("later", "earlier"), "similar-lines")
 
 
+def _fits(x: str, y: str) -> Column:
+    """Whether the lines of two rows that share a rare word can be similar."""
+    a, b = ({c: F.col(f"{t}.{c}") for c in MEASURES} for t in (x, y))
+    return (5 * F.least(a["n"], b["n"]) >= 4 * F.greatest(a["n"], b["n"])) & (
+        9 * F.least(a["n"] - a["position"], b["n"] - b["position"]) >= 4 * (a["n"] + b["n"])) & (
+        9 * F.bit_count(a["parities"].bitwiseXOR(b["parities"])) <= a["n"] + b["n"])
+
+
+def _similar(lines: DataFrame, first: DataFrame) -> DataFrame:
+    """(place) of every first line that is similar to an earlier one."""
+    members = first.select("place", "n", "parities", F.posexplode("rare").alias("position", "word"))
+    heads = stored(members.groupBy("word").agg(F.min(F.struct("place", *MEASURES)).alias("head"), F.count("*").alias("size"))
+                          .where("size > 1").select("word", "head"), "line-heads")
+
+    # Most lines that repeat are like the first line of some group; those that can be meet no other line of it yet.
+    x, y = members.join(heads, "word").alias("x"), members.alias("y")
+    alone = (F.col("y.place") == F.col("x.head.place")) | ~_fits("x", "x.head")
+    met = (x.join(y, F.col("x.word") == F.col("y.word")).where(_fits("x", "y") & alone & (F.col("x.place") > F.col("y.place")))
+            .select(F.col("x.place").alias("later"), F.col("y.place").alias("earlier")).distinct())
+    near = stored(met, "line-candidates")
+    found = _verified(lines, near).select(F.col("later").alias("place")).distinct()
+
+    # Lines that looked like a first line but aren't, and are like no other so far, meet the whole group.
+    open_ = stored(near.select(F.col("later").alias("place")).distinct().join(found, "place", "left_anti"), "open-lines")
+    if open_.isEmpty():
+        return found
+    x = members.join(open_, "place", "left_semi").alias("x")
+    rest = (x.join(y, F.col("x.word") == F.col("y.word")).where(_fits("x", "y") & (F.col("x.place") > F.col("y.place")))
+             .select(F.col("x.place").alias("later"), F.col("y.place").alias("earlier")).distinct())
+    late = _verified(lines, stored(rest.join(near, ["later", "earlier"], "left_anti"), "line-candidates"))
+    return found.unionByName(late.select(F.col("later").alias("place")).distinct())
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, line) of every line of ``docs`` (doc_id, text) that repeats an earlier one.
 
     Lines count from 0. Blank lines never repeat. Neither the order of words nor how
     often a line has each counts. Ids must be distinct."""
-    raw = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
-    lines = _with_words(raw, "doc_id", "line").select("doc_id", "line", F.xxhash64("words").alias("key"), _hashes(F.col("words")).alias("words"))
-    places = stored(lines.select("doc_id", "line", "key"), "line-places")
-    first = stored(places.groupBy("key").agg(F.min(_place()).alias("place")), "first-lines")
-    prefixes = stored(_prefixes(lines, _frequencies(lines)).groupBy("word", "key").agg(*[F.first(c).alias(c) for c in MEASURES]), "line-prefixes")
-    shared = prefixes.groupBy("word").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("word")
-    members = stored(prefixes.join(shared, "word", "left_semi").join(first, "key"), "shared-line-words")
-
-    # Most lines that repeat are like the first line of some group; only the others meet the whole group.
-    heads = members.groupBy("word").agg(F.min(F.struct("place", "key", *MEASURES)).alias("head"))
-    side = lambda t: {c: F.col(f"{t}.{c}") for c in MEASURES}
-    fits = lambda a, b: (5 * F.least(a["n"], b["n"]) >= 4 * F.greatest(a["n"], b["n"])) & (
-        9 * F.least(a["n"] - a["position"], b["n"] - b["position"]) >= 4 * (a["n"] + b["n"])) & (
-        9 * F.bit_count(a["parities"].bitwiseXOR(b["parities"])) <= a["n"] + b["n"])
-    near = (members.join(heads, "word").where(F.col("place") > F.col("head.place"))
-                   .where(fits({c: F.col(c) for c in MEASURES}, side("head")))
-                   .select(F.col("key").alias("later"), F.col("head.key").alias("earlier")).distinct())
-    settled = _verified(docs, first, stored(near, "line-candidates"))
-    left = members.join(settled.select(F.col("later").alias("key")).distinct(), "key", "left_anti")
-    x, y = left.alias("x"), members.alias("y")
-    rest = (x.join(y, F.col("x.word") == F.col("y.word")).where("x.place > y.place").where(fits(side("x"), side("y")))
-             .select(F.col("x.key").alias("later"), F.col("y.key").alias("earlier")).distinct())
-    similar = settled.unionByName(_verified(docs, first, stored(rest.join(near, ["later", "earlier"], "left_anti"), "line-candidates")))
-
-    repeated = similar.select(F.col("later").alias("key")).distinct().withColumn("similar", F.lit(True))
-    return (places.join(first, "key").join(repeated, "key", "left")
-                  .where(F.col("similar") | (_place() > F.col("place"))).select("doc_id", "line"))
+    lines = stored(_lines(docs), "lines")
+    first = stored(_first_lines(lines), "first-lines")
+    similar = _similar(lines, first).withColumn("similar", F.lit(True))
+    firsts = first.select("key", "place").join(similar, "place", "left").select("key", F.col("place").alias("first"), "similar")
+    return (lines.select("place", "key").join(firsts, "key")
+                 .where(F.col("similar") | (F.col("place") > F.col("first"))).select("place.*"))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:

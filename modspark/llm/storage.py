@@ -1,5 +1,23 @@
 """Working tables in the cluster's shared folder."""
 
-from modspark.session import scratch_dir, scratch_table as stored
+from pyspark.sql import DataFrame
+
+from modspark.session import scratch_dir, scratch_table
 
 __all__ = ["scratch_dir", "stored"]
+
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df``, written once to a scratch folder and read back.
+
+    What Spark shuffled for it is removed as soon as the table is complete; otherwise
+    the shuffles of all steps of a job would fill the executors' disks together."""
+    conf = df.sparkSession.conf
+    before = conf.get(CLEANUP, "false")
+    conf.set(CLEANUP, "true")
+    try:
+        return scratch_table(df, label)
+    finally:
+        conf.set(CLEANUP, before)
