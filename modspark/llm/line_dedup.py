@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from modspark.llm.storage import stored
 
 BUCKET_BITS = 18
+SMALL_GROUP = 32
 MEASURES = ("n", "position", "parities")
 
 
@@ -28,7 +29,8 @@ def _lines(docs: DataFrame) -> DataFrame:
 
     ``words`` has the hashes of a line's distinct words, ``key`` is the same for lines
     with the same words. Case and spacing don't count."""
-    hashes = F.transform(F.split(F.lower("raw"), r"[\t\x0B\f\r ]+"), lambda w: F.xxhash64(w))
+    spaced = F.when(F.col("raw").rlike(r"[\t\x0B\f\r]"), F.translate("raw", "\t\x0B\f\r", "    ")).otherwise(F.col("raw"))
+    hashes = F.transform(F.split(F.lower(spaced), " "), lambda w: F.xxhash64(w))  # splitting at one character is much faster than at a pattern
     words = F.sort_array(F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit(""))))
     # Out of a generator the words are computed once; a plain column would be copied into every use.
     return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
@@ -97,21 +99,22 @@ def _similar(lines: DataFrame, first: DataFrame) -> DataFrame:
     """(place) of every first line that is similar to an earlier one."""
     members = first.select("place", "n", "parities", F.posexplode("rare").alias("position", "word"))
     heads = stored(members.groupBy("word").agg(F.min(F.struct("place", *MEASURES)).alias("head"), F.count("*").alias("size"))
-                          .where("size > 1").select("word", "head"), "line-heads")
-
-    # Most lines that repeat are like the first line of some group; those that can be meet no other line of it yet.
-    x, y = members.join(heads, "word").alias("x"), members.alias("y")
-    alone = (F.col("y.place") == F.col("x.head.place")) | ~_fits("x", "x.head")
-    met = (x.join(y, F.col("x.word") == F.col("y.word")).where(_fits("x", "y") & alone & (F.col("x.place") > F.col("y.place")))
-            .select(F.col("x.place").alias("later"), F.col("y.place").alias("earlier")).distinct())
-    near = stored(met, "line-candidates")
+                          .where(F.col("size") > SMALL_GROUP).select("word", "head"), "line-heads")
+
+    # Most lines that repeat in a large group are like its first line; those that can be meet no other line of it yet.
+    x, y = members.join(heads, "word", "left").alias("x"), members.alias("y")
+    waits = F.coalesce(_fits("x", "x.head"), F.lit(False))
+    met = (x.join(y, F.col("x.word") == F.col("y.word")).where(_fits("x", "y") & (F.col("x.place") > F.col("y.place")))
+            .where(~waits | (F.col("y.place") == F.col("x.head.place")))
+            .select(F.col("x.place").alias("later"), F.col("y.place").alias("earlier"), waits.alias("waits")))
+    near = stored(met.groupBy("later", "earlier").agg(F.max("waits").alias("waits")), "line-candidates")
     found = _verified(lines, near).select(F.col("later").alias("place")).distinct()
 
     # Lines that looked like a first line but aren't, and are like no other so far, meet the whole group.
-    open_ = stored(near.select(F.col("later").alias("place")).distinct().join(found, "place", "left_anti"), "open-lines")
-    if open_.isEmpty():
+    waiting = near.where("waits").select(F.col("later").alias("place")).distinct().join(found, "place", "left_anti")
+    x = stored(members.join(waiting, "place", "left_semi"), "waiting-lines").alias("x")
+    if x.isEmpty():
         return found
-    x = members.join(open_, "place", "left_semi").alias("x")
     rest = (x.join(y, F.col("x.word") == F.col("y.word")).where(_fits("x", "y") & (F.col("x.place") > F.col("y.place")))
              .select(F.col("x.place").alias("later"), F.col("y.place").alias("earlier")).distinct())
     late = _verified(lines, stored(rest.join(near, ["later", "earlier"], "left_anti"), "line-candidates"))
