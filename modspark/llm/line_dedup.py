@@ -16,6 +16,8 @@ from modspark.llm.storage import stored
 
 BUCKET_BITS = 18
 SMALL_GROUP = 32
+# Words repeat, so a dictionary for each file halves the table of words; by default Parquet gives up at 1 MB.
+WITH_DICTIONARY = {"parquet.dictionary.page.size": str(8 << 20)}
 MEASURES = ("n", "position", "parities")
 
 
@@ -80,7 +82,7 @@ def _first_lines(lines: DataFrame) -> DataFrame:
 def _verified(lines: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (later, earlier) of places whose lines have a Jaccard similarity of 0.8."""
     wanted = pairs.select(F.explode(F.array("later", "earlier")).alias("place")).distinct()
-    sets = stored(lines.select("place", "words").join(wanted, "place", "left_semi"), "line-words")
+    sets = stored(lines.select("place", "words").join(wanted, "place", "left_semi"), "line-words", WITH_DICTIONARY)
     both = (pairs.join(sets.select(F.col("place").alias("later"), F.col("words").alias("x")), "later")
                  .join(sets.select(F.col("place").alias("earlier"), F.col("words").alias("y")), "earlier"))
     common = F.size(F.array_intersect("x", "y"))
@@ -126,7 +128,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     Lines count from 0. Blank lines never repeat. Neither the order of words nor how
     often a line has each counts. Ids must be distinct."""
-    lines = stored(_lines(docs), "lines")
+    lines = stored(_lines(docs), "lines", WITH_DICTIONARY)
     first = stored(_first_lines(lines), "first-lines")
     similar = _similar(lines, first).withColumn("similar", F.lit(True))
     firsts = first.select("key", "place").join(similar, "place", "left").select("key", F.col("place").alias("first"), "similar")

@@ -2,22 +2,24 @@
 
 from pyspark.sql import DataFrame
 
-from modspark.session import scratch_dir, scratch_table
+from modspark.session import scratch_dir
 
 __all__ = ["scratch_dir", "stored"]
 
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df``, written once to a scratch folder and read back.
+def stored(df: DataFrame, label: str, options: dict[str, str] | None = None) -> DataFrame:
+    """``df``, written once to a scratch folder (with the writer's ``options``) and read back.
 
     What Spark shuffled for it is removed as soon as the table is complete; otherwise
     the shuffles of all steps of a job would fill the executors' disks together."""
-    conf = df.sparkSession.conf
-    before = conf.get(CLEANUP, "false")
-    conf.set(CLEANUP, "true")
+    spark = df.sparkSession
+    path = scratch_dir(spark, label)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
     try:
-        return scratch_table(df, label)
+        df.write.options(**(options or {})).parquet(path)
     finally:
-        conf.set(CLEANUP, before)
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)

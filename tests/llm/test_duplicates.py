@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+import pytest
 
 from helpers_llm import ODD, documents, edited, prose
 from modspark.llm import embedding_dedup, exact_dedup, jaccard_join, line_dedup, signature_tree
@@ -83,7 +84,9 @@ def test_components_of_a_long_path_and_a_star(spark):
 NOTICE = "copyright 2019 by the river club all rights reserved in every land"
 
 
-def test_repeated_lines(spark):
+@pytest.mark.parametrize("small_group", [1, 32])
+def test_repeated_lines(spark, monkeypatch, small_group):
+    monkeypatch.setattr(line_dedup, "SMALL_GROUP", small_group)
     lines = [prose(k, 5 + k) for k in range(30)]
     texts = [*ODD, "\n".join(lines[:10]), "\n".join(["", lines[3].upper(), "  " + lines[12], edited(lines[25], 1, 1), lines[12]]),
              "\n".join(lines[20:]), "\n".join(edited(lines[29], k, 1) for k in range(9)), "short\nshort\nnot short\n\n",
