@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from modspark.llm.storage import stored
 
 BUCKET_BITS = 18
-SMALL_GROUP = 32
+SMALL_GROUP = 4
 # Words repeat, so a dictionary for each file halves the table of words; by default Parquet gives up at 1 MB.
 WITH_DICTIONARY = {"parquet.dictionary.page.size": str(8 << 20)}
 MEASURES = ("n", "position", "parities")
