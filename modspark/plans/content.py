@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modspark import policy
-from modspark.operators import campaigns, rejection
+from modspark.operators import blocklist, campaigns, rejection
 from modspark.operators import decisions as D
 from modspark.operators import history as H
 from modspark.operators import reputation as U
@@ -261,6 +261,12 @@ def train_rejection_model(spark: SparkSession, base: str, cutoff=TRAINED_UNTIL,
     return rejection.score(model, rows.where(~past)).select("content_id", "label", "score")
 
 
+def blocklist_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """Words and phrases typical of rejected posts, from which moderators extend the word lists."""
+    rows = materialize(rejection.labelled_content(read_table(spark, base, "posts"), read_table(spark, base, "mod_results")))
+    return blocklist.blocklist_candidates(rows)
+
+
 def settle_content_status(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """The status of each content item after human verdicts, automatic results and appeals.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modspark.operators import history as H
+from modspark.operators import networks
 from modspark.operators import sequence as S
 from modspark.operators.erasure import ERASED_BY, erase_users
 from modspark.session import fresh_dir
@@ -41,3 +42,8 @@ def sanction_breaches(spark: SparkSession, base: str) -> DataFrame:
              .unionByName(item("chat", read_table(spark, base, "chat_log"), "message_id", S.micros_of_seconds("sent_at"))).where("at is not null"))
     during = items.join(in_force, "user_id").where("since <= at and (until is null or at < until)")
     return during.groupBy("source", "item_id", "user_id").agg(F.bool_or("banned").alias("banned"), F.max_by("id", F.struct("since", "id")).alias("verdict_id"))
+
+
+def linked_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Networks of accounts that repeatedly posted the same texts, to act on each as a whole."""
+    return networks.linked_accounts(read_table(spark, base, "posts").select("user_id", "text_content"))
