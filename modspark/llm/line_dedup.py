@@ -79,14 +79,23 @@ def _first_lines(lines: DataFrame) -> DataFrame:
                  .groupBy("key").agg(F.min("line").alias("line")).select("key", "line.*"))
 
 
-def _verified(lines: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (later, earlier) of places whose lines have a Jaccard similarity of 0.8."""
+def _repeating(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(place) of each later line of ``pairs`` (later, earlier, apart) with a Jaccard similarity of 0.8 to an earlier one.
+
+    One such earlier line is enough and most pairs are similar, so each line is compared
+    with the nearest by its bitmap first, and only the lines unlike that with all others."""
     wanted = pairs.select(F.explode(F.array("later", "earlier")).alias("place")).distinct()
     sets = stored(lines.select("place", "words").join(wanted, "place", "left_semi"), "line-words", WITH_DICTIONARY)
-    both = (pairs.join(sets.select(F.col("place").alias("later"), F.col("words").alias("x")), "later")
-                 .join(sets.select(F.col("place").alias("earlier"), F.col("words").alias("y")), "earlier"))
-    common = F.size(F.array_intersect("x", "y"))
-    return stored(both.where(common * 100 >= (F.size("x") + F.size("y") - common) * 80).select("later", "earlier"), "similar-lines")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        both = (pairs.join(sets.select(F.col("place").alias("later"), F.col("words").alias("x")), "later")
+                     .join(sets.select(F.col("place").alias("earlier"), F.col("words").alias("y")), "earlier"))
+        common = F.size(F.array_intersect("x", "y"))
+        return stored(both.where(common * 100 >= (F.size("x") + F.size("y") - common) * 80).select(F.col("later").alias("place")).distinct(), "similar-lines")
+
+    found = similar(pairs.groupBy("later").agg(F.min(F.struct("apart", "earlier")).alias("nearest")).select("later", "nearest.earlier"))
+    others = pairs.select("later", "earlier").join(found.select(F.col("place").alias("later")), "later", "left_anti")
+    return found.unionByName(similar(others))
 
 
 def _fits(x: str, y: str) -> Column:
@@ -97,6 +106,11 @@ def _fits(x: str, y: str) -> Column:
         9 * F.bit_count(a["parities"].bitwiseXOR(b["parities"])) <= a["n"] + b["n"])
 
 
+def _apart() -> Column:
+    """By how many bits two lines differ."""
+    return F.bit_count(F.col("x.parities").bitwiseXOR(F.col("y.parities"))).alias("apart")
+
+
 def _similar(lines: DataFrame, first: DataFrame) -> DataFrame:
     """(place) of every first line that is similar to an earlier one."""
     members = first.select("place", "n", "parities", F.posexplode("rare").alias("position", "word"))
@@ -108,9 +122,9 @@ def _similar(lines: DataFrame, first: DataFrame) -> DataFrame:
     waits = F.coalesce(_fits("x", "x.head"), F.lit(False))
     met = (x.join(y, F.col("x.word") == F.col("y.word")).where(_fits("x", "y") & (F.col("x.place") > F.col("y.place")))
             .where(~waits | (F.col("y.place") == F.col("x.head.place")))
-            .select(F.col("x.place").alias("later"), F.col("y.place").alias("earlier"), waits.alias("waits")))
-    near = stored(met.groupBy("later", "earlier").agg(F.max("waits").alias("waits")), "line-candidates")
-    found = _verified(lines, near).select(F.col("later").alias("place")).distinct()
+            .select(F.col("x.place").alias("later"), F.col("y.place").alias("earlier"), _apart(), waits.alias("waits")))
+    near = stored(met.groupBy("later", "earlier", "apart").agg(F.max("waits").alias("waits")), "line-candidates")
+    found = _repeating(lines, near)
 
     # Lines that looked like a first line but aren't, and are like no other so far, meet the whole group.
     waiting = near.where("waits").select(F.col("later").alias("place")).distinct().join(found, "place", "left_anti")
@@ -118,9 +132,8 @@ def _similar(lines: DataFrame, first: DataFrame) -> DataFrame:
     if x.isEmpty():
         return found
     rest = (x.join(y, F.col("x.word") == F.col("y.word")).where(_fits("x", "y") & (F.col("x.place") > F.col("y.place")))
-             .select(F.col("x.place").alias("later"), F.col("y.place").alias("earlier")).distinct())
-    late = _verified(lines, stored(rest.join(near, ["later", "earlier"], "left_anti"), "line-candidates"))
-    return found.unionByName(late.select(F.col("later").alias("place")).distinct())
+             .select(F.col("x.place").alias("later"), F.col("y.place").alias("earlier"), _apart()).distinct())
+    return found.unionByName(_repeating(lines, stored(rest.join(near, ["later", "earlier"], "left_anti"), "line-candidates")))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
