@@ -21,6 +21,7 @@ BITS = 15
 LENGTHS = (1, 2, 3)
 UNKNOWN = "und"
 CHUNK_BYTES = 1 << 21
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _letters() -> np.ndarray:
@@ -40,16 +41,31 @@ class LanguageModel:
     log_probability: np.ndarray  # buckets x languages
 
 
+def characters(data: np.ndarray) -> np.ndarray:
+    """The characters of UTF-8 ``data``, each as the number that its bytes make."""
+    codes, more = LOWER[data], (data & 0xC0) == 0x80
+    starts = np.flatnonzero(~more)
+    out = codes[starts]
+    wide = np.flatnonzero(out >= 0xC0)
+    at = starts[wide] + 1
+    while len(wide):
+        goes_on = more[np.minimum(at, len(data) - 1)] & (at < len(data))
+        wide, at = wide[goes_on], at[goes_on]
+        out[wide] = out[wide] << np.uint32(8) | codes[at]
+        at = at + 1
+    return out
+
+
 def buckets(data: np.ndarray) -> list[np.ndarray]:
-    """The bucket of the n-gram that starts at each byte, for each length.
+    """The bucket of the n-gram that starts at each character, for each length.
 
     Gaps longer than one character count once."""
-    codes = LOWER[data]
+    codes = characters(data)
     gap = codes == 32
     codes = codes[~gap | np.append(True, ~gap[:-1])] if len(codes) else codes
     out, key = [], np.zeros(len(codes), np.uint64)
     for n in range(max(LENGTHS)):
-        key = key[:len(codes) - n] << np.uint64(8) | codes[n:]
+        key = key[:max(0, len(codes) - n)] * MULTIPLIER + codes[n:]
         if n + 1 in LENGTHS:
             out.append((mixed(key + np.uint64((n + 1) << 32)) >> np.uint64(64 - BITS)).astype(np.int32))
     return out

@@ -91,3 +91,20 @@ def test_urls(spark):
     rows = url_filter.judge_urls(pages, RULES).collect()
     assert {r.page_id: tuple(r)[1:] for r in rows} == {i: by_hand(u) for i, u in enumerate(URLS)}
     assert url_filter.judge_urls(pages.where("false"), RULES).count() == 0
+
+
+def test_order_of_letters_tells_languages_of_one_script_apart(spark):
+    # Made up for the test: both have the same letters and pairs of letters equally often, only threes differ.
+    text = {"xa": "аабб" * 40, "xb": "ааабббаб" * 20}
+    rows = [(k, text[lang][k % 8:], lang) for k in range(40) for lang in text]
+    docs = spark.createDataFrame([(i, t, lang) for i, (_, t, lang) in enumerate(rows)], "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in language_id.identify(docs, language_id.fit(docs)).collect()}
+    assert found == {i: lang for i, (_, _, lang) in enumerate(rows)}
+
+
+def test_characters_of_any_width():
+    text = "Aß中😀 z"
+    found = language_id.characters(np.frombuffer(text.encode(), np.uint8)).tolist()
+    assert found == [int.from_bytes(c.encode()) for c in text.lower()]
+    cut = np.frombuffer("中中".encode()[1:-1], np.uint8)  # a piece may begin and end inside a character
+    assert language_id.characters(cut).tolist() == [0xE4B8] and not len(language_id.characters(cut[:0]))
