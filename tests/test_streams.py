@@ -70,6 +70,18 @@ def test_active_users_per_minute(spark, sf001, tmp_path):
     assert all(abs(r.approx_users - want[r.channel_id, r.window_start][1]) <= 1 + 0.05 * r.approx_users for r in got)
 
 
+def test_windows_with_few_users_keep_little_state(spark, tmp_path, monkeypatch):
+    # Made-up messages: one in each of 3000 channels.
+    chat = spark.range(3000).selectExpr("string(id) as message_id", "'u' as user_id", "string(id) as channel_id", "'hi' as text", "1.7e9D as sent_at",
+                                        "timestamp_seconds(1.7e9D) as ingest_ts", "'g' as game_id", "cast(array() as array<string>) as mentions")
+    chat.write.parquet(f"{tmp_path}/in/chat_log.parquet")
+    run, ended = SC.run_to_end, []
+    monkeypatch.setattr(SC, "run_to_end", lambda *args: ended.append(run(*args)))
+    found = SC.channel_active_users(spark, file_stream(spark, f"{tmp_path}/in", "chat_log"), str(tmp_path / "out"), str(tmp_path / "state")).collect()
+    assert len(found) == 3000 and all((r.messages, r.approx_users) == (1, 1) for r in found)
+    assert max(o["memoryUsedBytes"] for p in ended[0].recentProgress for o in p["stateOperators"]) < 3000 * 2000
+
+
 def test_ingestion_appends_each_record_once(spark, sf001, tmp_path):
     records, source, root = read_table(spark, sf001, "inbound_records"), str(tmp_path / "in"), str(tmp_path / "root")
     run = lambda: ingest(file_stream(spark, source, "inbound_records"), root)
