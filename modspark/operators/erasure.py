@@ -48,18 +48,22 @@ def erased_ids(tables: dict[str, DataFrame], users: DataFrame) -> dict[str, Data
 def without_names(rows: DataFrame, column: str, users: DataFrame) -> DataFrame:
     """``rows`` without the ids of ``users`` in ``column``, and ``_changed`` where one was taken out.
 
-    An id in a list is left out, any other becomes null."""
+    An id in a list is left out, any other becomes null. Rows that name nobody, which
+    are most, aren't looked up: they would all meet in one task."""
     gone = F.coalesce("_changed", F.lit(False))
-    if not rows.schema[column].dataType.typeName() == "array":
+    is_list = rows.schema[column].dataType.typeName() == "array"
+    names = F.coalesce(F.size(column) > 0, F.lit(False)) if is_list else F.col(column).isNotNull()
+    others, rows = rows.where(~names).withColumn("_changed", F.lit(False)), rows.where(names)
+    if not is_list:
         marked = rows.join(users.select(F.col("id").alias(column), F.lit(True).alias("_changed")), column, "left")
-        return marked.select(*[F.when(~gone, F.col(c)).alias(c) if c == column else c for c in rows.columns], gone.alias("_changed"))
+        return marked.select(*[F.when(~gone, F.col(c)).alias(c) if c == column else c for c in rows.columns], gone.alias("_changed")).unionByName(others)
     # Each different list is looked up once, however many rows have it.
     lists = rows.select(column).distinct()
     found = (lists.select(column, F.explode(column).alias("id")).join(users, "id", "left_semi")
                   .groupBy(column).agg(F.collect_set("id").alias("_gone")).withColumn("_changed", F.lit(True)))
     kept = F.filter(column, lambda x: ~F.coalesce(F.array_contains("_gone", x), F.lit(False)))
     marked = rows.join(found, column, "left")
-    return marked.select(*[F.when(gone, kept).otherwise(F.col(c)).alias(c) if c == column else c for c in rows.columns], gone.alias("_changed"))
+    return marked.select(*[F.when(gone, kept).otherwise(F.col(c)).alias(c) if c == column else c for c in rows.columns], gone.alias("_changed")).unionByName(others)
 
 
 def erase_users(tables: dict[str, DataFrame], users: DataFrame, root: str) -> DataFrame:

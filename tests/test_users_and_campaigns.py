@@ -2,6 +2,7 @@
 
 import os
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from modspark.operators import history, rejection
 from modspark.operators.campaigns import spam_campaigns
+from modspark.operators.erasure import without_names
 from modspark.plans import content, users
 from modspark.sources.tables import content_events, read_table
 from test_laws import _tokens
@@ -67,6 +69,22 @@ def test_a_second_erasure_changes_nothing(spark, data_root, tmp_path):
         assert chat.join(gone, "id", "left_semi").count() == 0
 
 
+def test_rows_that_name_nobody_stay_spread(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        gone = spark.createDataFrame([("u1",)], "id string")
+        for kind, named, rest in (("array<string>", "array('u1', 'u2')", "array('u2')"), ("string", "'u1'", None)):
+            nobody = "array()" if rest else "null"
+            rows = spark.range(0, 4000, 1, 8).selectExpr("id", f"cast(if(id % 100 = 0, {named}, {nobody}) as {kind}) as names")
+            found = without_names(rows, "names", gone).select("*", F.spark_partition_id().alias("task")).collect()
+            assert {r.id for r in found if r._changed} == set(range(0, 4000, 100)) and len(found) == 4000
+            assert all(r.names == (["u2"] if rest and r._changed else [] if rest else None) for r in found)
+            assert max(Counter(r.task for r in found).values()) < 1000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_later_events_change_no_earlier_reputation(spark, sf001):
     table = lambda name: read_table(spark, sf001, name)
     posts = history.first_arrivals(table("posts"))
