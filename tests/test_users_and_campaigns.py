@@ -1,5 +1,6 @@
 """Campaigns, erasure, the rejection model and values as of each post."""
 
+import math
 import os
 import re
 from collections import Counter
@@ -103,6 +104,22 @@ def test_long_lists_of_violations_add_up(spark, sf001, monkeypatch):
     assert values() == whole
 
 
+def test_sums_of_violations_equal_a_count_of_each(spark, monkeypatch):
+    day, month, start = 86_400_000_000, 30 * 86_400_000_000, 1_700_000_000_000_000
+    steps = [k * day // 4 + d for k in range(0, 300, 7) for d in (-1, 0, 1)]  # exact days and months apart, and just beside them
+    violations = [(f"u{k % 2}", start + t, k % 4 + 1) for k, t in enumerate(steps)]
+    posts = [(f"p{k}", f"u{k % 3}", start + t + k % 5 * day) for k, t in enumerate(steps)]
+    want = {}
+    for post, user, now in posts:
+        ages = [(now - at, severity) for u, at, severity in violations if u == user and at < now]
+        if user != "u2":
+            want[post] = (round(min(100.0, sum(10 * s * math.exp(-(age // day) / 90) for age, s in ages)), 6), sum(age < month for age, _ in ages))
+    monkeypatch.setattr(history, "LIST", 0)
+    posts = spark.createDataFrame(posts, "content_id string, user_id string, at long").withColumn("posted_at", F.timestamp_micros("at"))
+    violations = spark.createDataFrame(violations, "user_id string, at long, severity int").select(F.uuid().alias("id"), "user_id", F.timestamp_micros("at").alias("created_at"), "severity")
+    assert {r.content_id: (round(r.impact, 6), r.recent) for r in history.violations_before(posts, violations).collect()} == want
+
+
 def test_a_later_violation_changes_no_earlier_decision(spark, sf001, tmp_path):
     tables = ("posts", "accounts", "reputations", "violations_log")
     for name in tables:
