@@ -32,8 +32,8 @@ def chat_rate_limits(spark: SparkSession, base: str) -> DataFrame:
 
 def chat_repeat_flags(spark: SparkSession, base: str) -> DataFrame:
     """Repeated texts per user under both profiles, and distinct hashes so far."""
-    df = C.add_hashes(C.positioned(chat_messages(spark, base, CHAT_CORE)))
-    df = C.add_windowed_repeats(C.add_service_repeats(df))
+    df = C.positioned(chat_messages(spark, base, CHAT_CORE), C.add_hashes)
+    df = C.add_service_repeats(C.add_windowed_repeats(df))
     return df.select("message_id", "service_hash", "service_repeat", "windowed_repeat",
                      "distinct_hashes")
 
@@ -89,7 +89,5 @@ def channel_states(spark: SparkSession, base: str, size_s: int = 60) -> DataFram
 
 def user_window_stats(spark: SparkSession, base: str, window_s: int = 300) -> DataFrame:
     """Per user and window: messages, violations, channels, repeats, velocity."""
-    df = C.add_hashes(C.positioned(chat_messages(spark, base, CHAT_CORE)))
-    df = C.add_signals(C.add_service_repeats(df))
-    df = C.add_velocity(C.add_gap(df))
-    return W.user_window_stats(df, window_s)
+    df = C.add_velocity(C.add_gap(C.positioned(chat_messages(spark, base, CHAT_CORE), C.service_text)))
+    return W.user_window_stats(C.add_service_repeats(df), window_s)
