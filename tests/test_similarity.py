@@ -29,3 +29,12 @@ def test_only_similar_sets_of_a_small_vocabulary_are_compared(spark):
         met = [tuple(sorted((number[r.a], number[r.b]))) for r in close_pairs(band_keys(distinct), 0.8, block).collect()]
         assert len(set(met) & set(similar)) >= 0.99 * len(similar) and len(met) == len(set(met)) < 2 * len(similar)
     distinct.unpersist()
+
+
+def test_campaigns_compare_hardly_any_unrelated_texts(spark, monkeypatch):
+    # Made up for the test: unrelated texts of a few common words.
+    rng, compared, verified = random.Random(9), [], campaigns.verified
+    monkeypatch.setattr(campaigns, "verified", lambda sets, pairs, least: compared.append(pairs.count()) or verified(sets, pairs, least))
+    posts = [(f"p{k:03d}", "u", " ".join(rng.sample([f"w{i}" for i in range(100)], rng.randint(20, 40)))) for k in range(800)]
+    assert campaigns.spam_campaigns(spark.createDataFrame(posts, "content_id string, user_id string, text_content string")).count() == 0
+    assert sum(compared) < 80
