@@ -59,31 +59,40 @@ def _kth(values: np.ndarray, k: int) -> np.ndarray:
     return np.partition(values, values.shape[1] - k, 1)[:, values.shape[1] - k]
 
 
-def best(anchors: np.ndarray, rows: np.ndarray, allowed: np.ndarray, low: np.ndarray, high: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(anchor, rows, scores) with at least the ``k`` best rows whose score lies from ``low`` to ``high``.
+def best(anchors: np.ndarray, rows: np.ndarray, allowed: np.ndarray, low: np.ndarray, high: np.ndarray, k: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(anchor, range, rows, scores) with at least the ``k`` best rows whose score lies in a range of the anchor.
 
+    Range ``r`` of anchor ``a`` goes from ``low[a, r]`` to ``high[a, r]``; it may be empty.
     ``allowed`` says which rows (columns) an anchor may take. Rows that tie with the
-    last of them are returned too."""
+    last of them are returned too. A score is computed once for all ranges."""
     levels = [(Summary.of(anchors, s), Summary.of(rows, s)) for s in SEGMENTS if s < anchors.shape[1]]
     exact = np.abs(anchors).max(initial=0) * np.abs(rows).max(initial=0) * anchors.shape[1] < EXACT
+    some_range = low <= high
+    lowest, highest = np.where(some_range, low, np.inf).min(1), np.where(some_range, high, -np.inf).max(1)
+    inner_low, inner_high = np.where(some_range, low, -np.inf).max(1), np.where(some_range, high, np.inf).min(1)  # in all ranges
     for at in range(0, len(anchors), TOGETHER):
         some = slice(at, at + TOGETHER)
         left = np.flatnonzero(allowed[some].any(0))
-        floor = low[some].astype(float)
+        floor = lowest[some].astype(float)
         for a, r in levels:
             least, most = Summary(a.means[some], a.deviations[some]).bounds(r, left)
             ok = allowed[some][:, left]
             # Rows that are surely in range set a mark that the others must be able to reach.
-            sure = ok & (least >= low[some][:, None]) & (most <= high[some][:, None])
+            sure = ok & (least >= inner_low[some][:, None]) & (most <= inner_high[some][:, None])
             floor = np.maximum(floor, _kth(np.where(sure, least, -np.inf), k))
-            left = left[(ok & (most >= floor[:, None]) & (least <= high[some][:, None])).any(0)]
+            left = left[(ok & (most >= floor[:, None]) & (least <= highest[some][:, None])).any(0)]
         scores = anchors[some] @ rows[left].T if exact else anchors[some].astype(np.int64) @ rows[left].astype(np.int64).T
-        fits = allowed[some][:, left] & (scores >= low[some][:, None]) & (scores <= high[some][:, None])
-        fits &= scores >= _kth(np.where(fits, scores, -np.inf), k)[:, None]
+        ok = allowed[some][:, left]
+        sure = ok & (scores >= inner_low[some][:, None]) & (scores <= inner_high[some][:, None])
+        floor = np.maximum(floor, _kth(np.where(sure, scores, -np.inf), k))
+        fits = ok & (scores >= floor[:, None]) & (scores <= highest[some][:, None])
         for i in range(len(scores)):
             own = np.flatnonzero(fits[i])
-            if len(own):
-                yield at + i, left[own], scores[i, own]
+            for r in np.flatnonzero(some_range[at + i]):
+                within = own[(scores[i, own] >= low[at + i, r]) & (scores[i, own] <= high[at + i, r])]
+                within = within[scores[i, within] >= _kth(scores[i, within][None].astype(float), k)[0]]
+                if len(within):
+                    yield at + i, r, left[within], scores[i, within]
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -115,7 +124,10 @@ def _search(dealt: DataFrame, find: Callable[[pa.Table, pa.Table], Iterator[tupl
         columns = [np.concatenate(c) for c in zip(*found, strict=True)] or [np.zeros(0, np.int64)] * len(names)
         return pa.table({n: pa.array(c.astype(np.int64)) for n, c in zip(names, columns, strict=True)})
 
-    return dealt.groupBy("length", "i", "j").applyInArrow(search, schema)
+    # A pair of blocks is small but takes long, so the number of tasks doesn't follow the bytes.
+    spark = dealt.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    return dealt.repartition(tasks, "length", "i", "j").groupBy("length", "i", "j").applyInArrow(search, schema)
 
 
 def _first(rows: DataFrame, k: int, *keys: str) -> DataFrame:
@@ -154,8 +166,8 @@ def hard_negatives(table: DataFrame, is_anchor: Column, positives: int = 5, nega
     def same_class(a: pa.Table, r: pa.Table):
         ids, others = a.column("vec_id").to_numpy(), r.column("vec_id").to_numpy()
         allowed = (a.column("class").to_numpy()[:, None] == r.column("class").to_numpy()) & (ids[:, None] != others)
-        free = np.full(len(ids), np.inf)
-        for i, which, scores in best(_matrix(a.column("vector")), _matrix(r.column("vector")), allowed, -free, free, positives):
+        free = np.full((len(ids), 1), np.inf)
+        for i, _, which, scores in best(_matrix(a.column("vector")), _matrix(r.column("vector")), allowed, -free, free, positives):
             yield np.full(len(which), ids[i]), others[which], scores
 
     near = _search(_blocks(rows, anchors), same_class, "anchor_id long, vec_id long, score long")
@@ -164,14 +176,20 @@ def hard_negatives(table: DataFrame, is_anchor: Column, positives: int = 5, nega
     def other_class(a: pa.Table, r: pa.Table):
         others = r.column("vec_id").to_numpy()
         allowed = a.column("class").to_numpy()[:, None] != r.column("class").to_numpy()
-        target = a.column("positive_score").to_numpy()
+        of = a.column("positives").to_pylist()
+        ids, target = np.zeros((len(of), positives), np.int64), np.zeros((len(of), positives), np.int64)
+        there = np.zeros((len(of), positives), bool)
+        for i, own in enumerate(of):
+            ids[i, :len(own)], target[i, :len(own)], there[i, :len(own)] = [p["positive_id"] for p in own], [p["positive_score"] for p in own], True
         # Exact bounds of 100 * score between low and high per cent; a negative target allows none unless they meet.
-        least, most = -((-low * target) // 100), (high * target) // 100
-        for i, which, scores in best(_matrix(a.column("vector")), _matrix(r.column("vector")), allowed, least, most, negatives):
-            yield (np.full(len(which), a.column("vec_id")[i].as_py()), np.full(len(which), a.column("positive_id")[i].as_py()),
-                   np.full(len(which), target[i]), others[which], scores)
-
-    wanted = anchors.join(near.withColumnRenamed("anchor_id", "vec_id"), "vec_id")
+        least, most = np.where(there, -((-low * target) // 100), 1), np.where(there, (high * target) // 100, 0)
+        for i, p, which, scores in best(_matrix(a.column("vector")), _matrix(r.column("vector")), allowed, least, most, negatives):
+            yield (np.full(len(which), a.column("vec_id")[i].as_py()), np.full(len(which), ids[i, p]),
+                   np.full(len(which), target[i, p]), others[which], scores)
+
+    # An anchor goes with all its positives, so that it meets the other rows once.
+    of = near.groupBy(F.col("anchor_id").alias("vec_id")).agg(F.collect_list(F.struct("positive_id", "positive_score")).alias("positives"))
+    wanted = anchors.join(of, "vec_id")
     found = _search(_blocks(rows, wanted), other_class, "anchor_id long, positive_id long, positive_score long, vec_id long, score long")
     return _first(found, negatives, "anchor_id", "positive_id").select(
         "anchor_id", "positive_id", F.col("rank").cast("int").alias("rank"), F.col("vec_id").alias("negative_id"), "positive_score",

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from modspark.llm import hard_negatives as H
@@ -43,6 +44,14 @@ def test_hard_negatives(spark, monkeypatch):
     assert H.hard_negatives(frame.where("false"), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_blocks_are_searched_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(H, "ROW_BLOCK", 50)
+    rows = H.integer_vectors(table(spark, False)[1])
+    task = lambda anchors, others: iter([(np.array([TaskContext.get().partitionId()]),)])
+    found = H._search(H._blocks(rows, rows.where("vec_id % 10 = 0")), task, "task long").collect()
+    assert len({r.task for r in found}) > 4
+
+
 def test_bounds_hold_and_leave_little():
     rng = np.random.default_rng(1)
     vectors = np.repeat(rng.normal(size=(500, 4)), 4, 1) + 0.1 * rng.normal(size=(500, 16))
