@@ -106,6 +106,16 @@ def test_repeated_lines(spark, monkeypatch, small_group):
     assert all(r.n_removed == r.n_lines - (r.text.count("\n") + 1 if r.text or r.n_lines > r.n_removed else 0) for r in rows if r.text is not None)
 
 
+def test_long_unlike_lines_are_not_compared(spark, monkeypatch):
+    compared = []
+    repeating = line_dedup._repeating
+    monkeypatch.setattr(line_dedup, "_repeating", lambda docs, pairs: compared.append(pairs.count()) or repeating(docs, pairs))
+    lines = [" ".join(["shared", *(f"w{k}x{i}" for i in range(250))]) for k in range(20)]
+    docs = documents(spark, ["\n".join(lines), edited(lines[3], 1, 5), *(edited("shared " * 3 + lines[k], k, 90) for k in range(4, 9))])
+    assert sum(r.n_removed for r in line_dedup.without_repeated_lines(docs).collect()) == 1
+    assert sum(compared) == 1
+
+
 def test_similar_vectors(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "BLOCK", 64)
     rng = np.random.default_rng(2)
